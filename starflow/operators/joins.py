@@ -1,0 +1,34 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when its row count is within ``max_rows``.
+
+    The count is checked first, so a dimension that outgrows the bound falls
+    back to a shuffle join (with adaptive skew splitting) instead of sinking
+    every executor.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a (possibly skewed) fact-side input to a dimension."""
+    return fact.join(small_side(dim, max_rows), on, how)
