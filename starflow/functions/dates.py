@@ -23,7 +23,7 @@ DATE_FORMATS = (
 def _try_format(text: Column, regex: str, pattern: str) -> Column:
     # The regex pins the shape (so the year has exactly four digits); the
     # parser then rejects dates that do not exist. Year 0 is not a real year.
-    parsed = F.try_to_date(text, F.lit(pattern))
+    parsed = F.try_to_date(text, pattern)
     return F.when(text.rlike(regex) & (F.year(parsed) >= 1), parsed)
 
 
