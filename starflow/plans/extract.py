@@ -212,7 +212,7 @@ def extract_feed(feed: DataFrame, bad_files: DataFrame | None = None) -> DataFra
     return staged_records(feed, bad_files).select(*STAGING_COLUMNS)
 
 
-_SQL_STAGING = f"""
+STAGING_SQL = f"""
 SELECT feed_file, record_no, passenger_id, first_name, last_name, gender,
        CASE WHEN age IS NULL THEN NULL WHEN trim(age) = '' THEN 0
             WHEN {_SQL_AGE_OK} THEN CAST(trim(age) AS INTEGER) END AS age,
@@ -221,7 +221,7 @@ SELECT feed_file, record_no, passenger_id, first_name, last_name, gender,
 FROM flight_feed
 WHERE {_SQL_KEPT} AND feed_file NOT IN (SELECT feed_file FROM ({_SQL_VIOLATIONS}))
 """
-EXTRACT_FEED_SQL = _SQL_STAGING
+EXTRACT_FEED_SQL = STAGING_SQL
 
 
 def not_null_filter(staging: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def not_null_filter(staging: DataFrame) -> DataFrame:
 
 
 NOT_NULL_FILTER_SQL = f"""
-WITH s AS ({_SQL_STAGING})
+WITH s AS ({STAGING_SQL})
 SELECT 'PASSENGER' AS table_name, count(passenger_id)::BIGINT AS rows_kept,
        (count(*) - count(passenger_id))::BIGINT AS rows_skipped FROM s
 UNION ALL SELECT 'AIRPORT', count(name)::BIGINT, (count(*) - count(name))::BIGINT FROM s
@@ -335,7 +335,7 @@ def late_records(feed: DataFrame) -> DataFrame:
 
 
 LATE_RECORDS_SQL = f"""
-WITH s AS ({_SQL_STAGING}),
+WITH s AS ({STAGING_SQL}),
 r AS (SELECT s.*, ff.received_at FROM s JOIN flight_feed ff USING (feed_file, record_no))
 SELECT strftime(received_at, '%Y-%m') AS received_month, count(*)::BIGINT AS staged,
        count(*) FILTER (WHERE departure_date IS NULL)::BIGINT AS undated,
