@@ -12,13 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
+# Inputs up to this many rows are numbered in one window instead.
+SMALL_INPUT_ROWS = 100_000
+
 
 def max_key(df: DataFrame, key: str) -> int:
     """Largest value of ``key`` in ``df``, 0 for an empty table."""
@@ -39,14 +42,25 @@ def number_rows(
     then reruns over the same input give every row the same key.
     """
     spark = df.sparkSession
+    if partitions is None and df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        # Few rows (a micro-batch, a list of files): a window over the total
+        # order is deterministic and needs no extra pass.
+        rank = F.row_number().over(Window.orderBy(*order))
+        return df.withColumn(id_col, F.lit(start).cast("long") + rank)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = materialize(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
-    part = F.spark_partition_id()
+    # Each row's range partition and position within it are stored with the
+    # row, so the written rows can be read back in any split.
+    placed = materialize(
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("__slot", F.monotonically_increasing_id())
+    )
+    part = F.shiftright(F.col("__slot"), _POSITION_BITS)
+    position = F.col("__slot") - F.shiftleft(part, _POSITION_BITS)
     sizes = dict(placed.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], 0
     for p in range(max(sizes, default=0) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part + 1)
-    position = F.monotonically_increasing_id() - part.cast("long") * F.lit(1 << _POSITION_BITS)
-    return placed.withColumn(id_col, F.lit(start).cast("long") + offset + position + 1)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part.cast("int") + 1)
+    return placed.withColumn(id_col, F.lit(start).cast("long") + offset + position + 1).drop("__slot")

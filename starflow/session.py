@@ -35,10 +35,14 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the scratch folder and return a DataFrame reading it back.
+    """Write ``df`` as parquet to a new scratch folder and return it read back.
 
     This cuts the lineage, fixes non-deterministic steps (sampling, ids) and
-    survives lost executors, unlike a cache.
+    survives lost executors, unlike a cache. Unlike ``checkpoint()`` it
+    computes ``df`` once: an RDD checkpoint runs one job to count and another
+    that recomputes the rows to write them.
     """
-    scratch_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

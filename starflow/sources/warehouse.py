@@ -50,7 +50,7 @@ class Warehouse:
         return f"{self.database}.{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(self.name(table))
 
     def _create(self, table: str, schema: T.StructType) -> None:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet")
@@ -76,6 +76,9 @@ class Warehouse:
     # ------------------------------------------------------------ reads and writes
 
     def table(self, table: str) -> DataFrame:
+        """Current rows of ``table``; files appended by other sessions (such as
+        a streaming query's) are picked up by refreshing the listing first."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def star(self) -> Star:
