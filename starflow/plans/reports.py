@@ -48,7 +48,7 @@ def passengers_by_key(passenger: DataFrame, *cols: str) -> DataFrame:
     return passenger.select(id_key("passenger_id").alias("pid"), *cols)
 
 
-# ---------------------------------------------------------------- reference reports
+# ---------------------------------------------------------------- the ten standard reports
 
 
 def table_row_counts(star: Star) -> DataFrame:
