@@ -175,11 +175,11 @@ def reject_invalid_files(spark: SparkSession, tables_dir: str, quarantine: str |
 
 def extract_feed(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Typed staging rows of accepted files, written to the staging table."""
-    feed = read_feed(spark, tables_dir)
     wh = warehouse or new_warehouse(spark)
-    bad = materialize(extract.bad_file_names(feed))
-    extract.quarantine_records(feed, bad).write.mode("append").parquet(f"{wh.location}/_quarantine")
-    wh.replace_staging(extract.staged_records(feed, bad))
+    checked = materialize(extract.check_records(read_feed(spark, tables_dir)))
+    bad = materialize(extract.checked_bad_files(checked))
+    extract.checked_quarantine(checked, bad).write.mode("append").parquet(f"{wh.location}/_quarantine")
+    wh.replace_staging(extract.checked_staging(checked, bad))
     return wh.table("staging").select(*extract.STAGING_COLUMNS)
 
 
@@ -222,7 +222,10 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_feed(read_feed(spark, tables_dir))
+    """Staging rows of the whole feed, written once so that each preview
+    reads typed rows instead of redoing the extract."""
+    checked = materialize(extract.check_records(read_feed(spark, tables_dir)))
+    return materialize(extract.checked_staging(checked, extract.checked_bad_files(checked)))
 
 
 def merge_passenger(spark: SparkSession, tables_dir: str) -> DataFrame:

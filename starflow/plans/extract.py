@@ -98,8 +98,8 @@ FROM (SELECT DISTINCT departure_date AS departure_text FROM flight_feed WHERE de
 """
 
 
-def violations(feed: DataFrame) -> DataFrame:
-    """Every value of a kept record that cannot enter the typed staging table."""
+def _violation_list() -> Column:
+    """Array of (column_name, value, reason) for the record's invalid values."""
     checks = [
         F.when(
             age_is_invalid(F.col("age")),
@@ -112,14 +112,48 @@ def violations(feed: DataFrame) -> DataFrame:
         )
         for c, w in FEED_WIDTHS.items()
     ]
-    found = F.filter(F.array(*checks), lambda v: v.isNotNull())
+    return F.filter(F.array(*checks), lambda v: v.isNotNull())
+
+
+def violations(feed: DataFrame) -> DataFrame:
+    """Every value of a kept record that cannot enter the typed staging table."""
     return (
         feed.where(is_kept(F.col("arrival_airport")))
-        .select("feed_file", "record_no", F.explode(found).alias("v"))
+        .select("feed_file", "record_no", F.explode(_violation_list()).alias("v"))
         .select("feed_file", "record_no", "v.column_name", "v.value", "v.reason")
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer partitions.
+
+    A large input arrives in many splits and is left alone; a single-file
+    input would otherwise run its per-record work in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def check_records(feed: DataFrame) -> DataFrame:
+    """Every record once: whether it is kept, its typed values and its violations.
+
+    Computing all per-record work in one pass means a batch's raw records are
+    read once, however many results (staging, quarantine, file audit) are
+    derived from them.
+    """
+    kept = is_kept(F.col("arrival_airport"))
+    return spread(feed).select(
+        "feed_file",
+        "record_no",
+        "received_at",
+        kept.alias("kept"),
+        F.when(kept, _violation_list()).otherwise(F.array()).alias("violations"),
+        *_typed_columns(),
+    )
+
+
 VALIDATE_FEED_SQL = _SQL_VIOLATIONS
 
 
@@ -150,12 +184,8 @@ def quarantine_records(feed: DataFrame, bad_files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 
-def typed_records(feed: DataFrame) -> DataFrame:
-    """Kept records typed as staging rows, plus ``received_at`` (no file check)."""
-    return feed.where(is_kept(F.col("arrival_airport"))).select(
-        "feed_file",
-        "record_no",
-        "received_at",
+def _typed_columns() -> list[Column]:
+    return [
         "passenger_id",
         "first_name",
         "last_name",
@@ -171,6 +201,36 @@ def typed_records(feed: DataFrame) -> DataFrame:
         "arrival_airport",
         "pilot_name",
         F.col("flight_status").alias("status"),
+    ]
+
+
+def typed_records(feed: DataFrame) -> DataFrame:
+    """Kept records typed as staging rows, plus ``received_at`` (no file check)."""
+    return feed.where(is_kept(F.col("arrival_airport"))).select(
+        "feed_file", "record_no", "received_at", *_typed_columns()
+    )
+
+
+def checked_bad_files(checked: DataFrame) -> DataFrame:
+    """Files with a violation, from ``check_records`` output."""
+    return checked.where(F.size("violations") > 0).select("feed_file").distinct()
+
+
+def checked_staging(checked: DataFrame, bad_files: DataFrame) -> DataFrame:
+    """Staging rows (with received_at) from ``check_records`` output."""
+    return (
+        checked.where("kept")
+        .join(small_side(bad_files), "feed_file", "left_anti")
+        .select("feed_file", "record_no", "received_at", *[c for c in STAGING_COLUMNS if c not in ("feed_file", "record_no")])
+    )
+
+
+def checked_quarantine(checked: DataFrame, bad_files: DataFrame) -> DataFrame:
+    """Violations of rejected files from ``check_records`` output."""
+    return (
+        checked.join(small_side(bad_files), "feed_file", "left_semi")
+        .select("feed_file", "record_no", F.explode("violations").alias("v"))
+        .select("feed_file", "record_no", "v.column_name", "v.value", "v.reason")
     )
 
 
