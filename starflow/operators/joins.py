@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side (in rows) shipped whole to every executor. Dimension rows here
+# are a few short strings, so this bounds a broadcast to some tens of MB.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def small_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -21,6 +21,7 @@ from starflow.functions.dates import DATE_FORMATS, departure_date_format, parse_
 from starflow.functions.text import text_key
 from starflow.functions.values import FEED_WIDTHS, age_is_invalid, is_blank, parse_age, too_long
 from starflow.operators.joins import small_side
+from starflow.session import materialize
 from starflow.sources.tables import FEED_FIELDS
 
 # The two arrival values that mark an unusable record.
@@ -451,8 +452,12 @@ def resent_files(feed: DataFrame) -> DataFrame:
         .where(F.col("feed_file") != F.col("first.feed_file"))
         .select("feed_file", F.col("first.feed_file").alias("original_file"), "records")
     )
-    copy = feed.alias("c").join(candidates.alias("k"), "feed_file")
-    orig = feed.select(F.col("feed_file").alias("original_file"), "record_no", *[F.col(c).alias(f"o_{c}") for c in FEED_FIELDS])
+    candidates = materialize(candidates)
+    copy = feed.join(small_side(candidates), "feed_file")
+    originals = candidates.select("original_file").distinct()
+    orig = feed.select(
+        F.col("feed_file").alias("original_file"), "record_no", *[F.col(c).alias(f"o_{c}") for c in FEED_FIELDS]
+    ).join(small_side(originals), "original_file", "left_semi")
     same = F.lit(True)
     for c in FEED_FIELDS:
         same = same & F.col(c).eqNullSafe(F.col(f"o_{c}"))
