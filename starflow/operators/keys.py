@@ -39,20 +39,22 @@ def number_rows(
     """Add ``id_col`` numbering the rows ``start + 1`` to ``start + n``.
 
     ``order`` must be a total order over the rows (no two rows equal on it);
-    then reruns over the same input give every row the same key. The result
-    is written to the scratch folder, so its keys never change on reuse.
+    then reruns over the same input give every row the same key. The input
+    is computed once and written to the scratch folder, so its keys never
+    change on reuse.
     """
     spark = df.sparkSession
-    if partitions is None and df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+    rows = materialize(df)
+    if partitions is None and rows.count() <= SMALL_INPUT_ROWS:
         # Few rows (a micro-batch, a list of files): a window over the total
-        # order is deterministic and needs no extra pass.
+        # order of the written rows is deterministic and cheap to recompute.
         rank = F.row_number().over(Window.orderBy(*order))
-        return materialize(df.withColumn(id_col, F.lit(start).cast("long") + rank))
+        return rows.withColumn(id_col, F.lit(start).cast("long") + rank)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Each row's range partition and position within it are stored with the
     # row, so the written rows can be read back in any split.
     placed = materialize(
-        df.repartitionByRange(n_parts, *order)
+        rows.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("__slot", F.monotonically_increasing_id())
     )

@@ -10,6 +10,7 @@ finished, which lets an interrupted run resume after the last finished file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow.sources.tables import STAGING_SCHEMA, STAR_SCHEMAS, Star
@@ -33,6 +34,12 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
+KEY_STATE_SCHEMA = "table_name string, max_id bigint"
+
+# Surrogate key column of each star table that has one.
+SURROGATE_KEYS = {"airport": "airport_id", "flight_info": "flight_info_id", "flight": "id"}
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -63,9 +70,13 @@ class Warehouse:
             self._create(table, schema)
 
     def drop_model(self) -> None:
-        """Drop the fact table, then the dimensions, where present; staging stays."""
+        """Drop the fact table, then the dimensions, where present; staging stays.
+
+        Key state goes with the tables, so a recreated model numbers from 1.
+        """
         for table in DROP_ORDER:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name('key_state')}")
 
     def seed(self, star: Star) -> None:
         """Create the star tables holding the rows of ``star`` (for a new warehouse)."""
@@ -100,6 +111,33 @@ class Warehouse:
         if self.exists("staging"):
             self.spark.sql(f"TRUNCATE TABLE {self.name('staging')}")
 
+    # ------------------------------------------------------------ surrogate keys
+
+    def key_highs(self) -> dict[str, int]:
+        """Largest surrogate key issued per star table.
+
+        Kept in a small ``key_state`` table so a load does not scan the key
+        column of a large table; a table without state is scanned once.
+        Keys are reserved before rows are appended, so a crash can leave a
+        gap but never reuse a key.
+        """
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name('key_state')} ({KEY_STATE_SCHEMA}) USING parquet")
+        state = dict(
+            self.table("key_state").groupBy("table_name").agg(F.max("max_id")).collect()
+        )
+        highs = {}
+        for table, key in SURROGATE_KEYS.items():
+            if table in state:
+                highs[table] = int(state[table])
+            else:
+                value = self.table(table).agg(F.max(key)).first()[0]
+                highs[table] = int(value) if value is not None else 0
+        return highs
+
+    def reserve_keys(self, highs: DataFrame) -> None:
+        """Record ``(table_name, max_id)`` rows: keys up to max_id are taken."""
+        highs.select("table_name", "max_id").write.insertInto(self.name("key_state"))
+
     def load_log(self) -> DataFrame:
         self._create("load_log", LOAD_LOG_SCHEMA)
         return self.table("load_log")
