@@ -19,7 +19,7 @@ from starflow.plans import approx, extract, merge, quality, render, reports
 from starflow.plans.load import LoadRules
 from starflow.plans.load_job import LoadOutcome, load_feed
 from starflow.session import materialize, run_dir
-from starflow.sources.tables import STAR_SCHEMAS, empty_star, read_feed, read_star
+from starflow.sources.tables import FEED_SCHEMA, STAR_SCHEMAS, empty_star, read_feed, read_star
 from starflow.sources.warehouse import Warehouse
 
 
@@ -409,8 +409,7 @@ def drop_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_feed_like(spark: SparkSession) -> DataFrame:
-    from starflow.sources.tables import FEED_SCHEMA
-
+    """A feed with no records, for creating an empty staging table."""
     return spark.createDataFrame([], FEED_SCHEMA)
 
 
