@@ -26,9 +26,9 @@ from starflow.sources.warehouse import Warehouse
 # ---------------------------------------------------------------- reports
 
 
-def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tablestar_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each star table."""
-    return reports.table_row_counts(read_star(spark, tables_dir))
+    return reports.tablestar_row_counts(read_star(spark, tables_dir))
 
 
 def gender_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +345,7 @@ def rebuild_star_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.drop_model()
     wh.create_model()
     load_feed(wh, read_feed(spark, tables_dir))
-    return _row_counts(wh)
+    return star_row_counts(wh)
 
 
 def replay_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,10 +377,11 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_feed(wh, feed.join(last, "feed_file", "left_anti"))
     load_feed(wh, feed.join(last, "feed_file", "left_semi"), LoadRules(dimensions_only=True))
     load_feed(wh, feed)
-    return _row_counts(wh)
+    return star_row_counts(wh)
 
 
-def _row_counts(wh: Warehouse) -> DataFrame:
+def star_row_counts(wh: Warehouse) -> DataFrame:
+    """Row count of each star table of a warehouse."""
     rows = [(t.upper(), wh.table(t).count()) for t in STAR_SCHEMAS]
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 

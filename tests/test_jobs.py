@@ -101,11 +101,24 @@ def test_interrupted_load_is_detected(spark, sf0001):
     feed = read_feed(spark, sf0001)
     wh = jobs.new_warehouse(spark, sf0001)
     load_feed(wh, feed, LoadRules(dimensions_only=True))
-    pending, interrupted = pending_files(wh, feed)
-    assert interrupted and pending.count() == feed.count()
+    pending, redo = pending_files(wh, feed)
+    files = feed.select("feed_file").distinct().count()
+    assert redo.count() == files and pending.count() == feed.count()
     load_feed(wh, feed)
-    pending, interrupted = pending_files(wh, feed)
-    assert not interrupted and pending.count() == 0
+    pending, redo = pending_files(wh, feed)
+    assert redo.count() == 0 and pending.count() == 0
+
+
+def test_rerun_redoes_only_half_written_files(spark, sf0001):
+    from starflow.plans.load import LoadRules
+
+    feed = read_feed(spark, sf0001)
+    names = [r[0] for r in feed.select("feed_file", "received_at").distinct().orderBy("received_at", "feed_file").collect()]
+    early = feed.where(F.col("feed_file").isin(names[: len(names) // 2]))
+    wh = jobs.new_warehouse(spark, sf0001)
+    load_feed(wh, early, LoadRules(dimensions_only=True))
+    load_feed(wh, feed)
+    assert as_dict(jobs.star_row_counts(wh), "row_count") == as_dict(jobs.load_feed_incremental(spark, sf0001))
 
 
 def test_create_model_keeps_rows(spark, sf0001):
