@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.plans import approx, extract, merge, quality, render, reports
+from starflow.plans import approx, extract, feed_quality, merge, quality, render, reports
 from starflow.plans.load import LoadRules
 from starflow.plans.load_job import LoadOutcome, load_feed
 from starflow.session import materialize, run_dir
@@ -218,6 +218,16 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.resent_files(read_feed(spark, tables_dir))
 
 
+def load_lag_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between departure and receipt per departure airport."""
+    return feed_quality.load_lag_by_airport(read_feed(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected files, records and values per month of receipt and reason."""
+    return feed_quality.quarantine_summary(read_feed(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- merge previews and checks
 
 

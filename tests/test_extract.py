@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starflow.plans import extract
+from starflow.plans import extract, feed_quality
 from starflow.sources.tables import read_feed
 from tests.compare import assert_same
 
@@ -21,6 +21,8 @@ CASES = [
     ("late_records", extract.late_records, extract.LATE_RECORDS_SQL),
     ("duplicate_records", extract.duplicate_records, extract.DUPLICATE_RECORDS_SQL),
     ("resent_files", extract.resent_files, extract.RESENT_FILES_SQL),
+    ("load_lag_by_airport", feed_quality.load_lag_by_airport, feed_quality.LOAD_LAG_BY_AIRPORT_SQL),
+    ("quarantine_summary", feed_quality.quarantine_summary, feed_quality.QUARANTINE_SUMMARY_SQL),
 ]
 
 
