@@ -119,7 +119,8 @@ def _violation_list() -> Column:
 def violations(feed: DataFrame) -> DataFrame:
     """Every value of a kept record that cannot enter the typed staging table."""
     return (
-        feed.where(is_kept(F.col("arrival_airport")))
+        spread(feed)
+        .where(is_kept(F.col("arrival_airport")))
         .select("feed_file", "record_no", F.explode(_violation_list()).alias("v"))
         .select("feed_file", "record_no", "v.column_name", "v.value", "v.reason")
     )
