@@ -19,7 +19,7 @@ from starflow.plans import approx, extract, feed_quality, merge, quality, render
 from starflow.plans.load import LoadRules
 from starflow.plans.load_job import LoadOutcome, load_feed
 from starflow.session import materialize, run_dir
-from starflow.sources.tables import FEED_SCHEMA, STAR_SCHEMAS, empty_star, read_feed, read_star
+from starflow.sources.tables import FEED_SCHEMA, STAR_SCHEMAS, read_feed, read_star
 from starflow.sources.warehouse import Warehouse
 
 
