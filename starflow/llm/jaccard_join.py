@@ -3,10 +3,10 @@
 Two similar sets must share a shingle among the rarest few of each, so only
 those are indexed. An index list is kept in blocks of equal set size and
 position in the set: whether two sets can still be similar from there on is
-settled for two blocks at once, and blocks that cannot are skipped. Within a
-block every set is compared with the block's first one. A set found similar to
-it takes over the answers worked out for it, its group of linked documents; only
-sets whose groups still differ are compared with each other.
+settled for two blocks at once, and blocks that cannot are skipped. Every set is
+first compared with the first one of a list. A set found similar to it takes
+over the answers worked out for it, its group of linked documents; only sets
+whose groups still differ are compared with each other.
 """
 
 from __future__ import annotations
@@ -127,10 +127,12 @@ def verify(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFra
 def connect(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked with over any number of links.
 
+    There must be a link at least.
+
     In each round every node joins its smallest neighbour, and the links
     between joined nodes go on to the next round, until none is left.
     """
-    edges, steps = materialize(links.select("a", "b")), []
+    edges, steps = materialize(links.select("a", "b").distinct()), []
     while not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         to = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
@@ -138,8 +140,6 @@ def connect(links: DataFrame) -> DataFrame:
         ends = [to.select(F.col("node").alias(c), F.col("component").alias(f"{c}_to")) for c in "ab"]
         moved = edges.join(ends[0], "a").join(ends[1], "b").where("a_to <> b_to")
         edges = materialize(moved.select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
-    if not steps:
-        return links.sparkSession.createDataFrame([], "node long, component long")
     result = steps.pop()
     while steps:
         further = result.select(F.col("node").alias("component"), F.col("component").alias("last"))
@@ -147,39 +147,59 @@ def connect(links: DataFrame) -> DataFrame:
     return materialize(result)
 
 
-def link_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Groups of linked sets, as by ``connect``, from ``node``, ``size``, ``shingles`` and ``rare``."""
-    entries = materialize(sets.select("node", "size", F.inline("rare")))
-    block = ["token", "size", "place"]
-    blocks = materialize(entries.groupBy(*block).agg(F.min("node").alias("head")))
-    inside = entries.join(blocks, block).where("node <> head")
-    inside = inside.where(_similar(F.col("size") - F.col("place"), F.col("size"), F.col("size"), share))
-    a, b = blocks.alias("x"), blocks.alias("y")
-    ahead = F.struct("x.size", "x.place") < F.struct("y.size", "y.place")
-    across = a.join(b, (F.col("x.token") == F.col("y.token")) & ahead & _can_be_similar("x", "y", share)).where("x.head <> y.head")
-    pairs = inside.select(F.col("head").alias("a"), F.col("node").alias("b")).unionAll(
-        across.select(F.least("x.head", "y.head").alias("a"), F.greatest("x.head", "y.head").alias("b"))
-    )
-    tried = materialize(pairs.distinct())
-    links = materialize(verify(tried, sets, share))
-    groups = connect(links)
-
-    # Sets of one group need no further comparison. Lists that hold several groups are gone through by group.
-    grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shared = grouped.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    open_lists = materialize(grouped.join(shared.select("token"), "token", "left_semi"))
-    parts = materialize(open_lists.select(*block, "component").distinct())
+def _open_lists(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The entries, with the group of each set, of the index lists that hold several groups."""
+    if groups is None:
+        grouped = entries.withColumn("component", F.col("node"))
+    else:
+        grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = grouped.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return materialize(grouped.join(several.where("least <> most").select("token"), "token", "left_semi"))
+
+
+def _heads(lists: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """One pair per set: with the first set of one of its lists, the smallest that may be similar."""
+    first = F.min(F.struct("component", "node", "size", "place")).alias("head")
+    x, y = lists.alias("x"), lists.groupBy("token").agg(first).select("token", "head.*").alias("y")
+    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") > F.col("y.component")) & _can_be_similar("x", "y", share)
+    nearest = x.join(y, meet).groupBy(F.col("x.node").alias("node")).agg(F.min("y.node").alias("head"))
+    return nearest.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+
+
+def _remaining(lists: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """All pairs of sets of different groups that stand in blocks of one list that may be similar."""
+    block = ["token", "size", "place", "component"]
+    parts = materialize(lists.select(*block).distinct())
     x, y = parts.alias("x"), parts.alias("y")
     meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component")) & _can_be_similar("x", "y", share)
-    meetings = x.join(y, meet).select(
-        "x.token", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in ("size", "place", "component")]
-    )
+    pairs = x.join(y, meet).select("x.token", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in block[1:]])
     for side, name in (("x", "a"), ("y", "b")):
-        own = open_lists.select("token", F.col("node").alias(name), *[F.col(c).alias(f"{side}_{c}") for c in ("size", "place", "component")])
-        meetings = meetings.join(own, ["token", *[f"{side}_{c}" for c in ("size", "place", "component")]])
-    rest = meetings.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = materialize(verify(materialize(rest.join(tried, ["a", "b"], "left_anti")), sets, share))
-    return groups if more.isEmpty() else connect(links.unionAll(more))
+        own = lists.select("token", F.col("node").alias(name), *[F.col(c).alias(f"{side}_{c}") for c in block[1:]])
+        pairs = pairs.join(own, ["token", *[f"{side}_{c}" for c in block[1:]]])
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def link_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame | None:
+    """Groups of linked sets, as by ``connect``, from ``node``, ``size``, ``shingles`` and ``rare``."""
+    entries = materialize(sets.select("node", "size", F.inline("rare")))
+    groups, links, tried = None, None, None
+    lists = _open_lists(entries, groups)
+    # Most sets are linked with the first set of a list and need no comparison with the others.
+    while True:
+        pairs = _heads(lists, share)
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        found = materialize(verify(pairs, sets, share))
+        tried = pairs if tried is None else tried.unionAll(pairs)
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionAll(found)
+        groups = connect(links)
+        lists = _open_lists(entries, groups)
+    rest = materialize(_remaining(lists, share).join(tried, ["a", "b"], "left_anti"))
+    found = materialize(verify(rest, sets, share))
+    if not found.isEmpty():
+        groups = connect(found if links is None else links.unionAll(found))
+    return groups
 
 
 def near_duplicates(
@@ -209,7 +229,8 @@ def near_duplicates(
         .select(F.col("id").alias("node"), "size", "shingles", "rare")
     )
     linked = link_sets(sets, share)
-    component = materialize(nodes.join(linked, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id")))
+    known = nodes.withColumn("component", F.col("node")) if linked is None else nodes.join(linked, "node", "left")
+    component = materialize(known.select("set_key", F.coalesce("component", "node").alias("component_id")))
     result = ["id", "size", "component_id"]
     found = open_sets.select("id", "size", "set_key").join(component, "set_key").select(result)
     alone = indexed.where("id is null or set_key is null").select("id", "size", F.col("id").alias("component_id"))
