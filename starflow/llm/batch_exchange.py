@@ -22,6 +22,8 @@ from starflow.llm.text_arrays import Words, WordRule, hash_words, quoted, text_c
 
 # Bits kept of a hash within its range where rare mix-ups do no harm.
 SHORT_BITS = 28
+# Hashes compared at once by a task that answers.
+SLICE_KEYS = 1_000_000
 
 REQUEST = "range int, batch int, keys binary, notes binary"
 ANSWER = "batch int, range int, step int, answers binary"
@@ -30,7 +32,8 @@ ANSWER = "batch int, range int, step int, answers binary"
 def deal_batches(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """The documents dealt into batches by id (``batch``, ``id``, ``text``), and the number of hash ranges.
 
-    Both numbers follow ``spark.sql.shuffle.partitions``. Later steps group by
+    Both numbers follow ``spark.sql.shuffle.partitions``; there is one request
+    for each batch and range, as there is one block in a shuffle. Later steps group by
     ``batch`` again and reuse this one shuffle of the texts.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -39,7 +42,7 @@ def deal_batches(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame
         docs[quoted(id_col)].alias("id"),
         docs[quoted(text_col)].alias("text"),
     )
-    return rows.repartition(parts, "batch"), parts
+    return rows.repartition(parts, "batch"), max(1, parts // 2)
 
 
 def batch_words(table: pa.Table, rule: WordRule) -> tuple[list[int | None], Words]:
@@ -103,10 +106,22 @@ def answer(asked: DataFrame, step: int, note_type: type, combine: Callable[[np.n
 
     def run(table: pa.Table) -> pa.Table:
         keys = [unpack(k[1:]) << np.uint64(k[0]) for k in table.column("keys").to_pylist()]
-        notes = np.concatenate([np.frombuffer(n, note_type) for n in table.column("notes").to_pylist()])
-        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-        answers = combine(distinct, which, notes).astype(np.uint8)
-        each = np.split(answers, np.cumsum([len(k) for k in keys])[:-1])
+        notes = [np.frombuffer(n, note_type) for n in table.column("notes").to_pylist()]
+        each = [np.empty(len(k), np.uint8) for k in keys]
+        # Worked out slice by slice of the range, which bounds the memory for sorting.
+        low, high = int(min(k[0] for k in keys)), int(max(k[-1] for k in keys)) + 1
+        slices = -(-sum(map(len, keys)) // SLICE_KEYS)
+        starts = [0] * len(keys)
+        for n in range(1, slices + 1):
+            edge = np.uint64(low + (high - low) * n // slices - 1)
+            ends = [int(np.searchsorted(k, edge, side="right")) for k in keys]
+            cuts = [slice(a, b) for a, b in zip(starts, ends, strict=True)]
+            distinct, which = np.unique(np.concatenate([k[c] for k, c in zip(keys, cuts, strict=True)]), return_inverse=True)
+            if len(distinct):
+                answers = combine(distinct, which, np.concatenate([x[c] for x, c in zip(notes, cuts, strict=True)])).astype(np.uint8)
+                for own, cut, part in zip(each, cuts, np.split(answers, np.cumsum([c.stop - c.start for c in cuts])[:-1]), strict=True):
+                    own[cut] = part
+            starts = ends
         return pa.table(
             {
                 "batch": table.column("batch"),
