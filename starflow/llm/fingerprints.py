@@ -140,8 +140,8 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How far the shorter fingerprint's filters are found in the longer one's, 0 to 1.
 
-    The overlap of two filters is measured between what chance gives and what
-    the emptier of the two allows. Two empty texts are alike (1), an empty and
+    The overlap of two filters is measured between what chance gives at most
+    and what the emptier of the two allows. Two empty texts are alike (1), an empty and
     another one are not (0).
     """
     if not len(a) or not len(b):
@@ -151,9 +151,10 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     total = 0.0
     for row, n in zip(few, n_few, strict=True):
         common = np.bitwise_count(many & row).sum(1, dtype=np.int64)
-        chance = n * n_many / (FILTER_BYTES * 8)
-        most = np.minimum(n, n_many)
-        total += float(np.max(np.clip((common - chance) / np.maximum(most - chance, 1e-9), 0, 1)))
+        most, share = np.minimum(n, n_many), np.maximum(n, n_many) / (FILTER_BYTES * 8)
+        # Three standard deviations above the mean: few bits are easily found in a full filter.
+        chance = np.minimum(most * share + 3 * np.sqrt(most * share * (1 - share)), most)
+        total += float(np.max(np.clip((common - chance) / np.maximum(most - chance, 1), 0, 1)))
     return total / len(few)
 
 

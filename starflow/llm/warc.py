@@ -106,7 +106,11 @@ def _record(is_revisit: Column) -> Column:
 
 
 def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive given in pieces of any size."""
+    """Headers and block of each record of an archive given in pieces of any size.
+
+    Blank lines between records are skipped: a payload that ends in a line
+    break leaves one more behind where a file was cut at its separators.
+    """
     mark, held = END.encode(), bytearray()
     headers: dict[str, str] = {}
     need = 0  # bytes of the block and the line breaks behind it, once the headers are read
@@ -114,6 +118,8 @@ def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
         held += piece
         while True:
             if not headers:
+                while held.startswith(b"\r\n"):
+                    del held[:2]
                 end = held.find(mark)
                 if end < 0:
                     break
