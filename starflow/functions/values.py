@@ -23,7 +23,7 @@ FEED_WIDTHS = {
 }
 
 # An integer: optional minus sign and digits, between optional spaces.
-_INTEGER_TEXT = r"^ *-?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *-?[0-9]+ *\z"
 
 
 def is_blank(c: Column) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from starflow.functions.dates import DATE_FORMATS, departure_date_format, parse_departure_date
 from starflow.functions.text import text_key
 from starflow.functions.values import FEED_WIDTHS, age_is_invalid, is_blank, parse_age, too_long
-from starflow.operators.joins import small_side
 from starflow.session import materialize
 from starflow.sources.tables import FEED_FIELDS
 
@@ -119,25 +118,13 @@ def _violation_list() -> Column:
 def violations(feed: DataFrame) -> DataFrame:
     """Every value of a kept record that cannot enter the typed staging table."""
     return (
-        spread(feed)
+        feed
         .where(is_kept(F.col("arrival_airport")))
         .select("feed_file", "record_no", F.explode(_violation_list()).alias("v"))
         .select("feed_file", "record_no", "v.column_name", "v.value", "v.reason")
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan yields fewer partitions.
-
-    A large input arrives in many splits and is left alone; a single-file
-    input would otherwise run its per-record work in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def check_records(feed: DataFrame) -> DataFrame:
     """Every record once: whether it is kept, its typed values and its violations.
 
@@ -146,7 +133,7 @@ def check_records(feed: DataFrame) -> DataFrame:
     derived from them.
     """
     kept = is_kept(F.col("arrival_airport"))
-    return spread(feed).select(
+    return feed.select(
         "feed_file",
         "record_no",
         "received_at",
@@ -222,7 +209,7 @@ def checked_staging(checked: DataFrame, bad_files: DataFrame) -> DataFrame:
     """Staging rows (with received_at) from ``check_records`` output."""
     return (
         checked.where("kept")
-        .join(small_side(bad_files), "feed_file", "left_anti")
+        .join(bad_files, "feed_file", "left_anti")
         .select("feed_file", "record_no", "received_at", *[c for c in STAGING_COLUMNS if c not in ("feed_file", "record_no")])
     )
 
@@ -230,7 +217,7 @@ def checked_staging(checked: DataFrame, bad_files: DataFrame) -> DataFrame:
 def checked_quarantine(checked: DataFrame, bad_files: DataFrame) -> DataFrame:
     """Violations of rejected files from ``check_records`` output."""
     return (
-        checked.join(small_side(bad_files), "feed_file", "left_semi")
+        checked.join(bad_files, "feed_file", "left_semi")
         .select("feed_file", "record_no", F.explode("violations").alias("v"))
         .select("feed_file", "record_no", "v.column_name", "v.value", "v.reason")
     )
@@ -245,7 +232,7 @@ def staged_records(feed: DataFrame, bad_files: DataFrame | None = None) -> DataF
     """Staging rows of accepted files, with ``received_at`` kept for load order."""
     if bad_files is None:
         bad_files = bad_file_names(feed)
-    return typed_records(feed).join(small_side(bad_files), "feed_file", "left_anti")
+    return typed_records(feed).join(bad_files, "feed_file", "left_anti")
 
 
 STAGING_COLUMNS = (
@@ -454,11 +441,11 @@ def resent_files(feed: DataFrame) -> DataFrame:
         .select("feed_file", F.col("first.feed_file").alias("original_file"), "records")
     )
     candidates = materialize(candidates)
-    copy = feed.join(small_side(candidates), "feed_file")
+    copy = feed.join(candidates, "feed_file")
     originals = candidates.select("original_file").distinct()
     orig = feed.select(
         F.col("feed_file").alias("original_file"), "record_no", *[F.col(c).alias(f"o_{c}") for c in FEED_FIELDS]
-    ).join(small_side(originals), "original_file", "left_semi")
+    ).join(originals, "original_file", "left_semi")
     same = F.lit(True)
     for c in FEED_FIELDS:
         same = same & F.col(c).eqNullSafe(F.col(f"o_{c}"))

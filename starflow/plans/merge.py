@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starflow.functions.text import id_key, text_key
 from starflow.operators.grouping import text_groups
-from starflow.operators.joins import small_side
 from starflow.operators.keys import max_key, number_rows
 from starflow.plans.extract import STAGING_SQL
 from starflow.sources.tables import Star
@@ -151,7 +150,10 @@ def surrogate_keys(staging: DataFrame, flight_info: DataFrame) -> DataFrame:
 
 
 def merge_flight_fact(staging: DataFrame, star: Star) -> DataFrame:
-    """Fact triples a load would insert, resolved against stored and new dimension rows."""
+    """Fact triples a load would insert, resolved against stored and new dimension rows.
+
+    A trip from an airport name that several airports share gives one row each.
+    """
     trips = (
         staging.where(F.col("passenger_id").isNotNull())
         .select(id_key("passenger_id").alias("pid"), text_key("name").alias("k_name"), *_flight_keys())
@@ -182,7 +184,7 @@ def merge_flight_fact(staging: DataFrame, star: Star) -> DataFrame:
         .dropna(subset=list(FLIGHT_KEYS))
     )
     resolved = (
-        trips.join(small_side(airports), "k_name")
+        trips.join(airports, "k_name")
         .join(flights, list(FLIGHT_KEYS))
         .select(
             F.col("pid").alias("passenger_id"),
@@ -195,7 +197,6 @@ def merge_flight_fact(staging: DataFrame, star: Star) -> DataFrame:
             "arrival_airport",
             "status",
         )
-        .distinct()
     )
     stored = star.flight.select(id_key("passenger_id").alias("passenger_id"), "airport_id", "flight_info_id")
     return resolved.join(stored, ["passenger_id", "airport_id", "flight_info_id"], "left_anti").select(
@@ -224,12 +225,14 @@ df AS (SELECT flight_info_id, pilot_name, departure_date, arrival_airport, statu
               lower(rtrim(pilot_name, ' ')) AS kp, lower(rtrim(arrival_airport, ' ')) AS ka,
               lower(rtrim(status, ' ')) AS ks FROM flight_info
        UNION ALL SELECT NULL, pilot_name, departure_date, arrival_airport, status, kp, ka, ks FROM nf),
-r AS (SELECT DISTINCT rtrim(s.passenger_id, ' ') AS passenger_id, da.airport_id, da.name, da.country_name,
+t AS (SELECT DISTINCT rtrim(passenger_id, ' ') AS passenger_id, lower(rtrim(name, ' ')) AS k,
+             lower(rtrim(pilot_name, ' ')) AS kp, departure_date, lower(rtrim(arrival_airport, ' ')) AS ka,
+             lower(rtrim(status, ' ')) AS ks
+      FROM s WHERE passenger_id IS NOT NULL),
+r AS (SELECT t.passenger_id, da.airport_id, da.name, da.country_name,
              df.flight_info_id, df.pilot_name, df.departure_date, df.arrival_airport, df.status
-      FROM s JOIN da ON lower(rtrim(s.name, ' ')) = da.k
-      JOIN df ON lower(rtrim(s.pilot_name, ' ')) = df.kp AND s.departure_date = df.departure_date
-       AND lower(rtrim(s.arrival_airport, ' ')) = df.ka AND lower(rtrim(s.status, ' ')) = df.ks
-      WHERE s.passenger_id IS NOT NULL)
+      FROM t JOIN da ON t.k = da.k
+      JOIN df ON t.kp = df.kp AND t.departure_date = df.departure_date AND t.ka = df.ka AND t.ks = df.ks)
 SELECT * FROM r WHERE NOT EXISTS (
   SELECT 1 FROM flight f WHERE rtrim(f.passenger_id, ' ') = r.passenger_id AND f.airport_id = r.airport_id
     AND f.flight_info_id = r.flight_info_id)
@@ -253,7 +256,7 @@ def resolve_fact_keys(staging: DataFrame, star: Star) -> DataFrame:
     airports = star.airport.select("airport_id", text_key("name").alias("k_name")).where("k_name IS NOT NULL")
     flights = star.flight_info.select("flight_info_id", *_flight_keys()).dropna(subset=list(FLIGHT_KEYS))
     return (
-        records.join(small_side(airports), "k_name")
+        records.join(airports, "k_name")
         .join(flights, list(FLIGHT_KEYS))
         .select("feed_file", "record_no", "airport_id", "flight_info_id")
     )

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starflow.functions.text import id_key, text_key
 from starflow.operators.grouping import group_text
-from starflow.operators.joins import join_dimension
 from starflow.operators.ranking import percent, share_of_rows, top_k
 from starflow.sources.tables import Star
 
@@ -282,7 +281,7 @@ JOIN flight_info fi ON f.flight_info_id = fi.flight_info_id
 def flight_airport_view(star: Star) -> DataFrame:
     """One row per fact with its departure airport's name, country and continent."""
     airports = star.airport.select("airport_id", "name", "country_name", "airport_continent")
-    return join_dimension(star.flight.select("id", "airport_id"), airports, "airport_id").select(
+    return star.flight.select("id", "airport_id").join(airports, "airport_id").select(
         "id", "airport_id", "name", "country_name", "airport_continent"
     )
 
@@ -309,7 +308,10 @@ def nationality_peak_month(star: Star) -> DataFrame:
     """Per nationality, the month with the most departures (earliest on ties)."""
     months = _nationality_months(star)
     best = F.min(F.when(F.col("month").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("month"))))
-    out = months.groupBy("nationality").agg(best.alias("peak"), F.sum("n").alias("total_flights"))
+    # Months may show one nationality in different spellings, so its match key groups them.
+    out = months.groupBy(text_key("nationality")).agg(
+        F.min("nationality").alias("nationality"), best.alias("peak"), F.sum("n").alias("total_flights")
+    )
     return out.select(
         "nationality",
         F.col("peak.month").alias("peak_month"),
@@ -344,18 +346,14 @@ def distinct_passengers_by_airport(star: Star) -> DataFrame:
     per_airport = facts_per_airport(star.flight).join(airports, "airport_id")
     rows = group_text(per_airport.select("name", F.col("n").alias("fact_rows")), ["name"], sums=["fact_rows"])
     people = (
-        join_dimension(
-            star.flight.select("airport_id", id_key("passenger_id").alias("pid")).where(F.col("pid").isNotNull()),
-            airports.select("airport_id", "name_key"),
-            "airport_id",
-        )
+        star.flight.select("airport_id", id_key("passenger_id").alias("pid")).where(F.col("pid").isNotNull()).join(airports.select("airport_id", "name_key"), "airport_id")
         .select("name_key", "pid")
         .distinct()
         .groupBy(F.col("name_key").alias("people_key"))
         .agg(F.count(F.lit(1)).alias("distinct_passengers"))
     )
     return (
-        rows.join(people, rows["name"].isNotNull() & (text_key(rows["name"]) == F.col("people_key")), "left")
+        rows.join(people, text_key(rows["name"]).eqNullSafe(F.col("people_key")), "left")
         .select(
             F.col("name").alias("airport"),
             F.coalesce("distinct_passengers", F.lit(0)).alias("distinct_passengers"),
@@ -391,7 +389,7 @@ GROUP BY lower(rtrim(fi.arrival_airport, ' '))
 def _facts_by_country_and_flight(star: Star) -> DataFrame:
     """(country_name, flight_info_id, n): facts reduced through the airport dimension."""
     per_pair = star.flight.groupBy("airport_id", "flight_info_id").agg(F.count(F.lit(1)).alias("n"))
-    with_country = join_dimension(per_pair, star.airport.select("airport_id", "country_name"), "airport_id")
+    with_country = per_pair.join(star.airport.select("airport_id", "country_name"), "airport_id")
     return with_country.groupBy("country_name", "flight_info_id").agg(F.sum("n").alias("n"))
 
 
@@ -490,9 +488,7 @@ def frequent_flyers(star: Star, k: int = 100) -> DataFrame:
     per_pair = star.flight.groupBy(id_key("passenger_id").alias("pid"), "airport_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    with_country = join_dimension(
-        per_pair, star.airport.select("airport_id", text_key("country_name").alias("country_key")), "airport_id"
-    )
+    with_country = per_pair.join(star.airport.select("airport_id", text_key("country_name").alias("country_key")), "airport_id")
     per_pid = with_country.groupBy("pid").agg(
         F.sum("n").alias("trips"), F.count_distinct("country_key").alias("countries")
     )
@@ -524,7 +520,7 @@ def age_band_by_continent(star: Star) -> DataFrame:
     with_band = with_age.groupBy(
         "airport_id", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band")
     ).agg(F.sum("n").alias("flights"))
-    joined = join_dimension(with_band, star.airport.select("airport_id", "airport_continent"), "airport_id")
+    joined = with_band.join(star.airport.select("airport_id", "airport_continent"), "airport_id")
     return group_text(
         joined.select(F.col("airport_continent").alias("continent"), "age_band", "flights"),
         ["continent"],

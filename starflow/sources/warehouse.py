@@ -72,11 +72,13 @@ class Warehouse:
     def drop_model(self) -> None:
         """Drop the fact table, then the dimensions, where present; staging stays.
 
-        Key state goes with the tables, so a recreated model numbers from 1.
+        Key state and load log go with the tables, so a recreated model numbers
+        from 1 and takes every file anew.
         """
         for table in DROP_ORDER:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name('key_state')}")
+        for table in ("key_state", "load_log"):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def seed(self, star: Star) -> None:
         """Create the star tables holding the rows of ``star`` (for a new warehouse)."""

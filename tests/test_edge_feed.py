@@ -192,3 +192,11 @@ def test_sentinels_match_exactly(spark):
 
 def test_feed_fields_order_is_complete():
     assert len(FEED_FIELDS) == 15 and len(NINE[0]) == 15
+
+
+def test_age_with_line_break_is_invalid(spark):
+    from starflow.functions.values import age_is_invalid, parse_age
+
+    ages = spark.createDataFrame([("42\n",), (" 42 ",)], "age string")
+    rows = ages.select(parse_age(ages["age"]).alias("age"), age_is_invalid(ages["age"]).alias("invalid")).collect()
+    assert [tuple(r) for r in rows] == [(None, True), (42, False)]
