@@ -413,7 +413,7 @@ def create_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop the fact, then the dimensions; staging stays."""
     wh = new_warehouse(spark, tables_dir)
-    wh.replace_staging(extract.extract_feed(empty_feed_like(spark)))
+    wh.replace_staging(extract.staged_records(empty_feed_like(spark)))
     wh.drop_model()
     rows = [(t.upper(), wh.exists(t)) for t in (*STAR_SCHEMAS, "staging")]
     return spark.createDataFrame(rows, "table_name string, exists_after boolean")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +37,28 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Per thread: the paths written so far within each open temporary_stages block.
+_open_blocks = threading.local()
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, what ``materialize`` wrote within it.
+
+    Read or store every result inside the block; DataFrames made there cannot be
+    read afterwards.
+    """
+    written: list[str] = []
+    _open_blocks.stages = [*getattr(_open_blocks, "stages", []), written]
+    try:
+        yield
+    finally:
+        _open_blocks.stages = _open_blocks.stages[:-1]
+        for path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as parquet to a new scratch folder and return it read back.
 
@@ -44,5 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, "stage")
+    if getattr(_open_blocks, "stages", None):
+        _open_blocks.stages[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

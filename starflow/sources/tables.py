@@ -92,7 +92,8 @@ FLIGHT_SCHEMA = T.StructType(
     ]
 )
 
-# Typed staging rows: one per kept record of an accepted feed file.
+# Typed staging rows: one per kept record of an accepted feed file. The time of
+# receipt lets a load take the files in order without reading the feed again.
 STAGING_SCHEMA = T.StructType(
     [
         T.StructField("feed_file", T.StringType()),
@@ -112,6 +113,7 @@ STAGING_SCHEMA = T.StructType(
         T.StructField("arrival_airport", T.StringType()),
         T.StructField("pilot_name", T.StringType()),
         T.StructField("status", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
     ]
 )
 

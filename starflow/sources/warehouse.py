@@ -4,7 +4,8 @@ The database lives at a folder the caller names (on a cluster: a shared
 folder). Tables are created if absent, appended to by loads and dropped with
 ``DROP TABLE``; the catalog owns their files. A ``staging`` table holds the
 current extract batch and a ``load_log`` table records every file a load has
-finished, which lets an interrupted run resume after the last finished file.
+finished. ``load_batches`` names the batches whose new rows are computed and
+kept beside the tables, so an interrupted run can be completed with those rows.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("new_airports", T.LongType()),
         T.StructField("new_flight_infos", T.LongType()),
         T.StructField("new_flights", T.LongType()),
-        T.StructField("batch", T.LongType()),
+        T.StructField("batch", T.StringType()),
     ]
 )
 
 
+LOAD_BATCHES_SCHEMA = "batch string, path string, quarantine string, state string"
 KEY_STATE_SCHEMA = "table_name string, max_id bigint"
 
 # Surrogate key column of each star table that has one.
@@ -72,12 +74,12 @@ class Warehouse:
     def drop_model(self) -> None:
         """Drop the fact table, then the dimensions, where present; staging stays.
 
-        Key state and load log go with the tables, so a recreated model numbers
+        Key state, load log and kept batches go with the tables, so a recreated model numbers
         from 1 and takes every file anew.
         """
         for table in DROP_ORDER:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        for table in ("key_state", "load_log"):
+        for table in ("key_state", "load_log", "load_batches"):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def seed(self, star: Star) -> None:
@@ -147,3 +149,15 @@ class Warehouse:
     def log_files(self, audit: DataFrame) -> None:
         self._create("load_log", LOAD_LOG_SCHEMA)
         self.append("load_log", audit)
+
+    # ------------------------------------------------------------ kept batches
+
+    def load_batches(self) -> DataFrame:
+        """One row per state (``planned``, then ``loaded``) that a batch reached."""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name('load_batches')} ({LOAD_BATCHES_SCHEMA}) USING parquet")
+        return self.table("load_batches")
+
+    def note_batch(self, batch: str, path: str, quarantine: str | None, state: str) -> None:
+        self.load_batches()
+        row = self.spark.createDataFrame([(batch, path, quarantine, state)], LOAD_BATCHES_SCHEMA)
+        row.coalesce(1).write.insertInto(self.name("load_batches"))
