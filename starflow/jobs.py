@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.functions.text import id_key, text_key
 from starflow.plans import approx, extract, feed_quality, merge, quality, render, reports
 from starflow.plans.load import LoadRules
-from starflow.plans.load_job import LoadOutcome, load_feed
+from starflow.plans.load_job import LoadOutcome, load_feed, load_staging
 from starflow.session import materialize, run_dir
 from starflow.sources.tables import FEED_SCHEMA, STAR_SCHEMAS, read_feed, read_star
 from starflow.sources.warehouse import Warehouse
@@ -146,6 +147,11 @@ def nationality_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.nationality_share(read_star(spark, tables_dir))
 
 
+def passenger_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers of each first month who fly again in later months."""
+    return reports.passenger_retention(read_star(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- extract side
 
 
@@ -339,6 +345,29 @@ def file_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the feed into staging, then load staging as a job of its own; the
+    facts that this added, with their airport and flight."""
+    wh = new_warehouse(spark, tables_dir)
+    extract_feed(spark, tables_dir, wh)
+    added = load_staging(wh).plan.flight.select("id")
+    facts = wh.table("flight").join(added, "id", "left_semi")
+    airports = wh.table("airport").select(
+        "airport_id", text_key("name").alias("airport_name"), text_key("country_name").alias("country_name")
+    )
+    flights = wh.table("flight_info").select(
+        "flight_info_id", "departure_date", *[text_key(c).alias(c) for c in ("pilot_name", "arrival_airport", "status")]
+    )
+    return (
+        facts.join(airports.distinct(), "airport_id")
+        .join(flights.distinct(), "flight_info_id")
+        .select(
+            id_key("passenger_id").alias("passenger_id"),
+            "airport_name", "country_name", "pilot_name", "departure_date", "arrival_airport", "status",
+        )
+    )
+
+
 def load_feed_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incremental load with NULL-safe flight matching."""
     return _load(spark, tables_dir, LoadRules(null_safe_flight_info=True))[1].growth
@@ -424,17 +453,17 @@ def empty_feed_like(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FEED_SCHEMA)
 
 
-def report_bundle(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the ten reports as one text report; return its lines."""
+def report_bundle(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the ten reports as the warehouse's text report; return its lines."""
     lines = materialize(render.report_lines(read_star(spark, tables_dir)))
-    render.write_report(lines, path or run_dir(spark, "report"))
+    (warehouse or new_warehouse(spark)).write_report(lines)
     return lines
 
 
-def render_report_section(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """The top-countries section as text lines, appended to a report file."""
+def render_report_section(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The top-countries section as text lines, appended to the warehouse's report."""
     lines = materialize(render.render_top_countries(read_star(spark, tables_dir)))
-    render.write_report(lines, path or run_dir(spark, "report"), append=True)
+    (warehouse or new_warehouse(spark)).write_report(lines, append=True)
     return lines
 
 

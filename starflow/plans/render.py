@@ -102,16 +102,6 @@ def report_lines(star: Star) -> DataFrame:
     return out
 
 
-def write_report(lines: DataFrame, path: str, append: bool = False) -> None:
-    """Write report lines, in order, as one UTF-8 text file in folder ``path``.
-
-    A new report needs a new folder; ``append`` adds the lines as a further
-    file of an existing report folder.
-    """
-    ordered = lines.repartition(1).sortWithinPartitions(*[c for c in ("section", "line_no") if c in lines.columns])
-    ordered.select("line").write.mode("append" if append else "errorifexists").text(path)
-
-
 def render_top_countries(star: Star, k: int = 5) -> DataFrame:
     """The top-countries report as one section of ``(line_no, line)``."""
     return section_lines(reports.top_countries(star, k), SECTION_TITLES[6], _top("total_visits", "country"))

@@ -625,3 +625,42 @@ SELECT min(nationality) AS nationality, count(*)::BIGINT AS passengers,
 FROM passenger
 GROUP BY lower(rtrim(nationality, ' '))
 """
+
+
+def passenger_retention(star: Star) -> DataFrame:
+    """Per month of first departure, the passengers who depart again so many months later.
+
+    Facts are first reduced to one row per passenger and month, so a frequent
+    flyer weighs no more than anyone else in what follows.
+    """
+    months = (
+        star.flight.select(id_key("passenger_id").alias("pid"), "flight_info_id")
+        .where("pid IS NOT NULL")
+        .join(star.flight_info.where("departure_date IS NOT NULL"), "flight_info_id")
+        .select("pid", F.trunc("departure_date", "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("pid").agg(F.min("month").alias("cohort"))
+    later = F.months_between("month", "cohort").cast("int")
+    counts = months.join(first, "pid").groupBy("cohort", later.alias("months_later")).agg(F.count("*").alias("passengers"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        "months_later",
+        "passengers",
+        "cohort_size",
+        (F.col("passengers") * 100 / F.col("cohort_size")).alias("retained_pct"),
+    )
+
+
+PASSENGER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT rtrim(f.passenger_id, ' ') AS pid, date_trunc('month', i.departure_date) AS month
+           FROM flight f JOIN flight_info i USING (flight_info_id)
+           WHERE i.departure_date IS NOT NULL AND f.passenger_id IS NOT NULL),
+c AS (SELECT pid, min(month) AS cohort FROM m GROUP BY pid),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, datediff('month', cohort, month)::INTEGER AS months_later,
+       count(*)::BIGINT AS passengers, any_value(cohort_size)::BIGINT AS cohort_size,
+       count(*) * 100.0::DOUBLE / any_value(cohort_size) AS retained_pct
+FROM m JOIN c USING (pid) JOIN s USING (cohort) GROUP BY cohort, month
+"""

@@ -161,3 +161,28 @@ class Warehouse:
         self.load_batches()
         row = self.spark.createDataFrame([(batch, path, quarantine, state)], LOAD_BATCHES_SCHEMA)
         row.coalesce(1).write.insertInto(self.name("load_batches"))
+
+    # ------------------------------------------------------------ text report
+
+    def write_report(self, lines: DataFrame, append: bool = False) -> None:
+        """Store report lines as text, one file per section.
+
+        ``lines`` holds ``section``, ``line_no`` and ``line``. A new report
+        replaces the earlier one. With ``append`` the lines become one further
+        section after the last. Section folders sort in report order. Line
+        breaks within a line are written as blanks.
+        """
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name('report')} (line string, section string) "
+            "USING text PARTITIONED BY (section)"
+        )
+        if append:
+            last = self.table("report").agg(F.max(F.col("section").cast("int"))).first()[0]
+            lines = lines.withColumn("section", F.lit(0 if last is None else last + 1))
+        ordered = lines.select(
+            F.translate("line", "\r\n", "  ").alias("line"),
+            F.format_string("%06d", F.col("section")).alias("section"),
+            "line_no",
+        )
+        ordered = ordered.repartition(1).sortWithinPartitions("section", "line_no").select("line", "section")
+        ordered.write.insertInto(self.name("report"), overwrite=not append)

@@ -203,3 +203,20 @@ def test_approx_age_quantiles_rank_bounds(spark, sf001):
                 continue
             lo, hi = max(1, math.ceil((q - 0.01) * n)), min(n, math.ceil((q + 0.01) * n))
             assert v in values[lo - 1 : hi]
+
+
+def test_report_is_replaced_and_appended_to_in_order(spark, sf0001):
+    wh = jobs.new_warehouse(spark)
+    for _ in range(2):
+        lines = jobs.report_bundle(spark, sf0001, wh)
+    for number in range(2):
+        section = spark.createDataFrame([(2, "row"), (1, f"title {number}")], "line_no int, line string")
+        wh.write_report(section, append=True)
+    expected = [r.line for r in lines.orderBy("section", "line_no").collect()]
+    stored = wh.table("report").withColumn("at", F.monotonically_increasing_id()).orderBy("section", "at").collect()
+    assert [r.line for r in stored] == [*expected, "title 0", "row", "title 1", "row"]
+
+
+def test_load_from_staging_adds_what_the_combined_job_adds(spark, sf0001):
+    added = jobs.load_feed_incremental(spark, sf0001).where("table_name = 'FLIGHT'").first().rows_added
+    assert jobs.load_from_staging(spark, sf0001).count() == added

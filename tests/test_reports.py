@@ -33,6 +33,7 @@ CASES = [
     ("flights_by_day", reports.flights_by_day, reports.FLIGHTS_BY_DAY_SQL),
     ("cancellation_rate_by_airport", reports.cancellation_rate_by_airport, reports.CANCELLATION_RATE_BY_AIRPORT_SQL),
     ("nationality_share", reports.nationality_share, reports.NATIONALITY_SHARE_SQL),
+    ("passenger_retention", reports.passenger_retention, reports.PASSENGER_RETENTION_SQL),
 ]
 ORDERED = {"nationality_month_pivot"}
 
