@@ -2,17 +2,19 @@
 
 Fixed patterns find the plain cases. Every other candidate, a long run of
 letters and digits, is judged with its surroundings by a small character
-convolutional network. The network learns from the patterns' own findings in a
-bounded sample of documents, so that it also knows such values where no
-telling name stands before them; its threshold is set on held-out findings.
+convolutional network. The network learns from the patterns' own findings in
+all documents, so that it also knows such values where no telling name stands
+before them; its threshold is set on held-out findings.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starflow.llm.text_arrays import ASCII_ALPHANUMERIC, map_texts, quoted
+from starflow.llm.text_arrays import ASCII_ALPHANUMERIC, map_texts, mix, text_chunks, text_column
 from starflow.session import materialize
 
 KINDS = ("assign", "access", "hex", "model")
@@ -35,9 +37,9 @@ LEAST = {"assign": 8, "access": 16, "hex": 32}
 
 CANDIDATE_BYTES = 16
 BEFORE, VALUE, AFTER = 16, 40, 8  # bytes that the network sees
-SAMPLE_DOCS = 3_000
-SAMPLE_WINDOWS = 8_000  # with and without a secret, each
-ORDINARY_BYTES, ORDINARY_EVERY = 10, 16
+SAMPLE_WINDOWS = 8_000  # of each label and kind
+ORDINARY_BYTES = 10
+SLICE_WINDOWS = 8_192  # made at once, which bounds the memory for very long texts
 
 _VALUE_BYTES = np.zeros(256, bool)
 _VALUE_BYTES[list(ASCII_ALPHANUMERIC + b"+/_=-")] = True
@@ -186,54 +188,76 @@ def _overlaps(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]
     return (before >= 0) & (high[np.maximum(before, 0)] > starts)
 
 
-def training_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Labelled windows of a bounded sample of documents.
-
-    Each value found by a pattern is shown twice, the second time without what
-    stands before it. Counterexamples are one in ``ORDINARY_EVERY`` of the long
-    words and numbers that no pattern finds.
+def smallest(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``SAMPLE_WINDOWS`` distinct windows with the smallest hashes, and these hashes."""
+    hashes = np.zeros(len(seen), np.uint64)
+    for column in np.ascontiguousarray(seen).view("<u8").T:
+        hashes = mix(hashes + column + np.uint64(1))
+    hashes, first = np.unique(hashes >> np.uint64(1), return_index=True)
+    return seen[first[:SAMPLE_WINDOWS]], hashes[:SAMPLE_WINDOWS].astype(np.int64)
+
+
+def labelled_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Label, kind and windows of the patterns' findings (1, by pattern) and of
+    all other long words and numbers (0, by whether they have a digit)."""
+    spans = [
+        (k, a + s, a + v, a + e)
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        for s, e, k, v in pattern_spans(data[a:b].tobytes())
+    ]
+    starts, ends = long_runs(data, offsets, ORDINARY_BYTES)
+    plain = ~_overlaps(starts, ends, [(s, e) for _, s, _, e in spans])
+    starts, ends = starts[plain], ends[plain]
+    digits = np.concatenate([[0], np.cumsum(_DIGITS[data])])
+    mixed = digits[ends] > digits[starts]
+    kinds, _, values, stops = np.array(spans, np.int64).reshape(-1, 4).T
+    groups = [(1, k, values[kinds == k], stops[kinds == k]) for k in range(len(PATTERNS))]
+    groups += [(0, k, starts[mixed == k], ends[mixed == k]) for k in (0, 1)]
+    for label, kind, first, last in groups:
+        for k in range(0, len(first), SLICE_WINDOWS):
+            yield label, kind, windows(data, offsets, first[k : k + SLICE_WINDOWS], last[k : k + SLICE_WINDOWS])
+
+
+def training_windows(docs: DataFrame, text_col: str) -> DataFrame:
+    """Labelled windows from all documents.
+
+    Each task keeps only those of each label and kind that can be among the
+    ``SAMPLE_WINDOWS`` with the smallest hashes of all, so the result stays small.
     """
-    every = max(1, docs.count() // SAMPLE_DOCS)
-    sample = docs.where(F.pmod(F.xxhash64(docs[quoted(id_col)]), F.lit(every)) == 0)
 
-    def compute(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list[pa.Array]:
-        spans = [
-            (a + s, a + v, a + e)
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
-            for s, e, _, v in pattern_spans(data[a:b].tobytes())
-        ]
-        starts, ends = long_runs(data, offsets, ORDINARY_BYTES)
-        plain = ~_overlaps(starts, ends, [(s, e) for s, _, e in spans])
-        starts, ends = starts[plain][::ORDINARY_EVERY], ends[plain][::ORDINARY_EVERY]
-        good = windows(data, offsets, *np.array([x[1:] for x in spans], np.int64).reshape(-1, 2).T)
-        bare = good.copy()
-        bare[:, :BEFORE] = 0
-        owner = np.searchsorted(offsets, [x[1] for x in spans] * 2 + starts.tolist(), side="right") - 1
-        made: list[list] = [[] for _ in range(len(offsets) - 1)]
-        labels = [1] * (2 * len(spans)) + [0] * len(starts)
-        for text, label, seen in zip(owner, labels, np.concatenate([good, bare, windows(data, offsets, starts, ends)]), strict=True):
-            made[text].append({"label": label, "seen": seen.tobytes()})
-        return [pa.array(made, pa.list_(pa.struct([("label", pa.int32()), ("seen", pa.binary())])))]
-
-    kind = T.ArrayType(T.StructType([T.StructField("label", T.IntegerType()), T.StructField("seen", T.BinaryType())]))
-    return map_texts(sample, compute, [T.StructField("found", kind)], text_col, keep=[]).select(F.inline("found"))
-
-
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recall: float = 0.98) -> CharNetwork | None:
-    """Learn from about ``SAMPLE_DOCS`` documents and at most ``SAMPLE_WINDOWS`` windows per label.
-
-    None if the sample lacks findings or counterexamples to learn from.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch, 0):
+                for label, kind, seen in labelled_windows(data, offsets):
+                    before = [kept[label, kind][0]] if (label, kind) in kept else []
+                    kept[label, kind] = smallest(np.concatenate([*before, seen]))
+        for (label, kind), (seen, hashes) in kept.items():
+            columns = [pa.array([x] * len(seen), pa.int32()) for x in (label, kind)]
+            columns += [pa.array(hashes), pa.array([x.tobytes() for x in seen], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["label", "kind", "hash", "seen"])
+
+    return docs.select(text_column(docs, text_col)).mapInArrow(run, "label int, kind int, hash long, seen binary")
+
+
+def train(docs: DataFrame, text_col: str = "text", recall: float = 0.98) -> CharNetwork | None:
+    """Learn from the patterns' findings in all documents, at most ``SAMPLE_WINDOWS`` per label and kind.
+
+    Each finding is shown twice, the second time without what stands before it.
+    None, with a warning, if there are too few findings or counterexamples to learn from.
     """
-    found = materialize(training_windows(docs, id_col, text_col).dropDuplicates())
-    drawn = [found.where(F.col("label") == k).orderBy(F.xxhash64("seen"), "seen").limit(SAMPLE_WINDOWS) for k in (0, 1)]
-    rows = sorted(drawn[0].union(drawn[1]).collect(), key=lambda row: zlib.crc32(row.seen))
-    labels = np.array([row.label for row in rows], np.int64)
-    if min((labels == 1).sum(), (labels == 0).sum()) < 10:
-        return None
-    seen = np.frombuffer(b"".join(bytes(row.seen) for row in rows), np.uint8).reshape(len(rows), -1)
+    found = materialize(training_windows(docs, text_col).dropDuplicates(["label", "kind", "hash"]))
+    groups = [(1, k) for k in range(len(PATTERNS))] + [(0, 0), (0, 1)]
+    drawn = [found.where((F.col("label") == x) & (F.col("kind") == k)).orderBy("hash").limit(SAMPLE_WINDOWS) for x, k in groups]
+    labelled = {(bytes(row.seen), row.label) for row in reduce(DataFrame.union, drawn).collect()}
+    labelled |= {(bytes(BEFORE) + seen[BEFORE:], 1) for seen, label in labelled if label}
+    rows = sorted(labelled, key=lambda row: (zlib.crc32(row[0]), row))
+    labels = np.array([label for _, label in rows], np.int64)
     held = np.arange(len(rows)) % 4 == 0
-    if min((labels[held] == 1).sum(), (labels[~held] == 1).sum()) < 2:
+    if min((labels == 1).sum(), (labels == 0).sum()) < 10 or min((labels[held] == 1).sum(), (labels[~held] == 1).sum()) < 2:
+        warnings.warn("too few secrets or ordinary words to learn from: only the fixed patterns are searched", stacklevel=2)
         return None
+    seen = np.frombuffer(b"".join(seen for seen, _ in rows), np.uint8).reshape(len(rows), -1)
     network = CharNetwork.new()
     network.fit(seen[~held], labels[~held])
     network.calibrate(seen[held], labels[held], recall)
@@ -294,7 +318,7 @@ def _without(text: bytes, values: list[tuple[int, int]]) -> str:
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All documents with secret values replaced in their texts; other columns stay. NULL texts stay NULL."""
-    scanned = add_secrets(docs.withColumn("__row", F.struct("*")), train(docs), text_col, keep=["__row"])
+    scanned = add_secrets(docs.withColumn("__row", F.struct("*")), train(docs, text_col), text_col, keep=["__row"])
     text = F.when(F.col("__row")[text_col].isNotNull(), F.col("clean_text")).alias(text_col)
     return scanned.select(*[text if c == text_col else F.col("__row")[c].alias(c) for c in docs.columns])
 
