@@ -1,8 +1,8 @@
 """Detection of passwords, keys and tokens left in texts.
 
-Fixed patterns find the plain cases. Every other candidate, a long run of
-letters and digits, is judged with its surroundings by a small character
-convolutional network. The network learns from the patterns' own findings in
+Fixed patterns find the plain cases. Every other candidate, a run of eight or
+more letters, digits and signs that keys are made of, is judged with its
+surroundings by a small character convolutional network. The network learns from the patterns' own findings in
 all documents, so that it also knows such values where no telling name stands
 before them; its threshold is set on held-out findings.
 """
@@ -14,11 +14,11 @@ import warnings
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,18 +35,15 @@ PATTERNS = {
 }
 LEAST = {"assign": 8, "access": 16, "hex": 32}
 
-CANDIDATE_BYTES = 16
+CANDIDATE_BYTES = min(LEAST.values())
 BEFORE, VALUE, AFTER = 16, 40, 8  # bytes that the network sees
 SAMPLE_WINDOWS = 8_000  # of each label and kind
-ORDINARY_BYTES = 10
 SLICE_WINDOWS = 8_192  # made at once, which bounds the memory for very long texts
 
 _VALUE_BYTES = np.zeros(256, bool)
 _VALUE_BYTES[list(ASCII_ALPHANUMERIC + b"+/_=-")] = True
 _DIGITS = np.zeros(256, bool)
 _DIGITS[list(b"0123456789")] = True
-_LETTERS = np.zeros(256, bool)
-_LETTERS[list(ASCII_ALPHANUMERIC[10:])] = True
 
 
 def pattern_spans(text: bytes) -> Iterator[tuple[int, int, int, int]]:
@@ -61,30 +58,18 @@ def pattern_spans(text: bytes) -> Iterator[tuple[int, int, int, int]]:
                 yield match.start(), match.end(), KINDS.index(kind), match.start(group)
 
 
-def long_runs(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and end bytes of the runs of at least ``least`` value characters."""
+def candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end bytes of the runs of at least ``CANDIDATE_BYTES`` value characters."""
     inside = _VALUE_BYTES[data]
     change = np.ones(len(data) + 1, bool)
     change[1 : len(data)] = inside[1:] != inside[:-1]
     change[offsets] = True
     edges = np.flatnonzero(change)
     starts, ends = edges[:-1], edges[1:]
-    long = (ends - starts >= least) & inside[starts] if len(data) else np.zeros(0, bool)
+    long = (ends - starts >= CANDIDATE_BYTES) & inside[starts] if len(data) else np.zeros(0, bool)
     return starts[long], ends[long]
 
 
-def candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and end bytes of the long runs that have letters and digits."""
-    starts, ends = long_runs(data, offsets, CANDIDATE_BYTES)
-    if not len(starts):
-        return starts, ends
-    both = np.ones(len(starts), bool)
-    for kind in (_DIGITS, _LETTERS):
-        sums = np.concatenate([[0], np.cumsum(kind[data])])
-        both &= sums[ends] > sums[starts]
-    return starts[both], ends[both]
-
-
 def windows(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """What the network sees of each candidate: bytes before, the value's first bytes, bytes after.
 
@@ -130,9 +115,25 @@ class CharNetwork:
 
     def probability(self, seen: np.ndarray) -> np.ndarray:
         """Calibrated probability that each window holds a secret."""
-        parts = [self._forward(seen[k : k + 1024])[3] for k in range(0, len(seen), 1024)]
-        logits = np.concatenate(parts) if parts else np.zeros(0)
-        return _sigmoid(self.slope * logits + self.shift)
+        return _sigmoid(self.slope * self._logits(seen) + self.shift)
+
+    def _logits(self, seen: np.ndarray) -> np.ndarray:
+        """The answers of ``_forward``, summed from each character's share in the filters at each step."""
+        size, places = self.embedding.shape[1], seen.shape[1] - self.WIDTH + 1
+        shares = [(self.embedding @ self.filters[k * size : (k + 1) * size]).astype(np.float32) for k in range(self.WIDTH)]
+        logits = np.zeros(len(seen))
+        for k in range(0, len(seen), 256):
+            part = seen[k : k + 256]
+            answers = shares[0][part[:, :places]]
+            for step in range(1, self.WIDTH):
+                answers += shares[step][part[:, step : step + places]]
+            logits[k : k + 256] = np.maximum(answers.max(1) + self.bias, 0) @ self.weights[:-1] + self.weights[-1]
+        return logits
+
+    def judge(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Calibrated probability that each candidate is a secret."""
+        cuts = [slice(k, k + SLICE_WINDOWS) for k in range(0, len(starts), SLICE_WINDOWS)]
+        return np.concatenate([np.zeros(0), *[self.probability(windows(data, offsets, starts[c], ends[c])) for c in cuts]])
 
     def fit(self, seen: np.ndarray, labels: np.ndarray, passes: int = 6, rate: float = 0.01, batch: int = 128) -> None:
         """Gradient descent with per-weight step sizes; both labels count alike in total."""
@@ -165,7 +166,7 @@ class CharNetwork:
     def calibrate(self, seen: np.ndarray, labels: np.ndarray, recall: float) -> None:
         """Fit slope and shift of the logits on held-out findings, then take the
         highest threshold that still finds a share ``recall`` of them (0.5 at least)."""
-        logits = np.concatenate([self._forward(seen[k : k + 1024])[3] for k in range(0, len(seen), 1024)])
+        logits = self._logits(seen)
         for _ in range(300):
             error = _sigmoid(self.slope * logits + self.shift) - labels
             self.slope -= 0.05 * float((error * logits).mean())
@@ -199,13 +200,13 @@ def smallest(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def labelled_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Label, kind and windows of the patterns' findings (1, by pattern) and of
-    all other long words and numbers (0, by whether they have a digit)."""
+    all other candidates (0, by whether they have a digit)."""
     spans = [
         (k, a + s, a + v, a + e)
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
         for s, e, k, v in pattern_spans(data[a:b].tobytes())
     ]
-    starts, ends = long_runs(data, offsets, ORDINARY_BYTES)
+    starts, ends = candidates(data, offsets)
     plain = ~_overlaps(starts, ends, [(s, e) for _, s, _, e in spans])
     starts, ends = starts[plain], ends[plain]
     digits = np.concatenate([[0], np.cumsum(_DIGITS[data])])
@@ -240,6 +241,25 @@ def training_windows(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_column(docs, text_col)).mapInArrow(run, "label int, kind int, hash long, seen binary")
 
 
+def draw_windows(found: DataFrame) -> list[Row]:
+    """The ``SAMPLE_WINDOWS`` rows of each label and kind with the smallest hashes.
+
+    Rows are first counted by the size of their hash, so that few more than these are fetched.
+    """
+    size = F.floor(8 * F.log2(F.col("hash") + F.lit(1.0))).cast("int")
+    counts = found.groupBy("label", "kind", size.alias("size")).count().collect()
+    wanted = F.lit(False)
+    for (label, kind), group in groupby(sorted(counts), key=lambda row: row[:2]):
+        total = 0
+        for *_, last, count in group:
+            total += count
+            if total >= SAMPLE_WINDOWS:
+                break
+        wanted |= (F.col("label") == label) & (F.col("kind") == kind) & (size <= last)
+    rows = sorted(found.where(wanted).collect())
+    return [row for _, group in groupby(rows, key=lambda row: row[:2]) for row in islice(group, SAMPLE_WINDOWS)]
+
+
 def train(docs: DataFrame, text_col: str = "text", recall: float = 0.98) -> CharNetwork | None:
     """Learn from the patterns' findings in all documents, at most ``SAMPLE_WINDOWS`` per label and kind.
 
@@ -247,9 +267,7 @@ def train(docs: DataFrame, text_col: str = "text", recall: float = 0.98) -> Char
     None, with a warning, if there are too few findings or counterexamples to learn from.
     """
     found = materialize(training_windows(docs, text_col).dropDuplicates(["label", "kind", "hash"]))
-    groups = [(1, k) for k in range(len(PATTERNS))] + [(0, 0), (0, 1)]
-    drawn = [found.where((F.col("label") == x) & (F.col("kind") == k)).orderBy("hash").limit(SAMPLE_WINDOWS) for x, k in groups]
-    labelled = {(bytes(row.seen), row.label) for row in reduce(DataFrame.union, drawn).collect()}
+    labelled = {(bytes(row.seen), row.label) for row in draw_windows(found)}
     labelled |= {(bytes(BEFORE) + seen[BEFORE:], 1) for seen, label in labelled if label}
     rows = sorted(labelled, key=lambda row: (zlib.crc32(row[0]), row))
     labels = np.array([label for _, label in rows], np.int64)
@@ -288,7 +306,7 @@ def add_secrets(docs: DataFrame, network: CharNetwork | None, text_col: str = "t
             known = [(int(a) + s, int(a) + e) for a, found in zip(offsets, spans, strict=False) for s, e, _, _ in found]
             plain = ~_overlaps(starts, ends, known)
             starts, ends = starts[plain], ends[plain]
-            sure = sent.value.probability(windows(data, offsets, starts, ends)) >= sent.value.threshold
+            sure = sent.value.judge(data, offsets, starts, ends) >= sent.value.threshold
             for start, end in zip(starts[sure].tolist(), ends[sure].tolist(), strict=True):
                 text = int(np.searchsorted(offsets, start, side="right")) - 1
                 start, end = start - int(offsets[text]), end - int(offsets[text])
