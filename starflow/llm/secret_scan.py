@@ -37,7 +37,8 @@ LEAST = {"assign": 8, "access": 16, "hex": 32}
 
 CANDIDATE_BYTES = min(LEAST.values())
 BEFORE, VALUE, AFTER = 16, 40, 8  # bytes that the network sees
-SAMPLE_WINDOWS = 8_000  # of each label and kind
+SAMPLE_RUNS = 8_000  # of each label and kind
+LEARN_WINDOWS = 16  # learnt from one run at most, spread over it; all are judged in a scan
 SLICE_WINDOWS = 8_192  # made at once, which bounds the memory for very long texts
 
 _VALUE_BYTES = np.zeros(256, bool)
@@ -70,8 +71,24 @@ def candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[long], ends[long]
 
 
+def cut_runs(starts: np.ndarray, ends: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and end bytes of the parts that windows show of each run, and the number of each run's first part.
+
+    Parts have ``VALUE`` bytes, or the whole of a shorter run, and overlap by
+    half at least. With ``most``, longer runs have only that many, evenly spread.
+    """
+    room = np.maximum(ends - starts - VALUE, 0)
+    counts = 1 - (-room // (VALUE // 2))
+    if most:
+        counts = np.minimum(counts, most)
+    first = np.cumsum(counts) - counts
+    step = np.arange(counts.sum()) - np.repeat(first, counts)
+    begin = np.repeat(starts, counts) + step * np.repeat(room, counts) // np.repeat(np.maximum(counts - 1, 1), counts)
+    return begin, np.minimum(begin + VALUE, np.repeat(ends, counts)), first
+
+
 def windows(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """What the network sees of each candidate: bytes before, the value's first bytes, bytes after.
+    """What the network sees of each part of a run: bytes before, the part's bytes, bytes after.
 
     Places outside the text, or past a short value, are 0.
     """
@@ -131,18 +148,29 @@ class CharNetwork:
         return logits
 
     def judge(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Calibrated probability that each candidate is a secret."""
+        """Calibrated probability that each candidate is a secret: the highest of its windows."""
+        if not len(starts):
+            return np.zeros(0)
+        starts, ends, first = cut_runs(starts, ends)
         cuts = [slice(k, k + SLICE_WINDOWS) for k in range(0, len(starts), SLICE_WINDOWS)]
-        return np.concatenate([np.zeros(0), *[self.probability(windows(data, offsets, starts[c], ends[c])) for c in cuts]])
+        return np.maximum.reduceat(np.concatenate([self.probability(windows(data, offsets, starts[c], ends[c])) for c in cuts]), first)
 
-    def fit(self, seen: np.ndarray, labels: np.ndarray, passes: int = 6, rate: float = 0.01, batch: int = 128) -> None:
-        """Gradient descent with per-weight step sizes; both labels count alike in total."""
+    def strongest(self, runs: list[np.ndarray]) -> np.ndarray:
+        """Of each run's windows, the one most likely to hold a secret."""
+        counts = np.array([len(run) for run in runs])
+        seen = np.concatenate(runs)
+        order = np.lexsort([self._logits(seen), np.repeat(np.arange(len(runs)), counts)])
+        return seen[order[np.cumsum(counts) - 1]]
+
+    def fit(self, runs: list[np.ndarray], labels: np.ndarray, passes: int = 6, rate: float = 0.01, batch: int = 128) -> None:
+        """Gradient descent on each run's strongest window, with per-weight step sizes; both labels count alike in total."""
         draw = np.random.RandomState(11)
         balance = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
         params = [self.embedding, self.filters, self.bias, self.weights]
         self.weights[:-1] = draw.randn(len(self.weights) - 1) * 0.1
         squares = [np.zeros_like(p) for p in params]
         for _ in range(passes):
+            seen = self.strongest(runs)
             order = draw.permutation(len(seen))
             for k in range(0, len(order), batch):
                 chosen = order[k : k + batch]
@@ -163,9 +191,10 @@ class CharNetwork:
                     s += 0.01 * g * g
                     p -= rate * g / (np.sqrt(s) + 1e-6)
 
-    def calibrate(self, seen: np.ndarray, labels: np.ndarray, recall: float) -> None:
+    def calibrate(self, runs: list[np.ndarray], labels: np.ndarray, recall: float) -> None:
         """Fit slope and shift of the logits on held-out findings, then take the
         highest threshold that still finds a share ``recall`` of them (0.5 at least)."""
+        seen = self.strongest(runs)
         logits = self._logits(seen)
         for _ in range(300):
             error = _sigmoid(self.slope * logits + self.shift) - labels
@@ -189,18 +218,16 @@ def _overlaps(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]
     return (before >= 0) & (high[np.maximum(before, 0)] > starts)
 
 
-def smallest(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``SAMPLE_WINDOWS`` distinct windows with the smallest hashes, and these hashes."""
+def window_hashes(seen: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(seen), np.uint64)
     for column in np.ascontiguousarray(seen).view("<u8").T:
         hashes = mix(hashes + column + np.uint64(1))
-    hashes, first = np.unique(hashes >> np.uint64(1), return_index=True)
-    return seen[first[:SAMPLE_WINDOWS]], hashes[:SAMPLE_WINDOWS].astype(np.int64)
+    return (hashes >> np.uint64(1)).astype(np.int64)
 
 
-def labelled_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Label, kind and windows of the patterns' findings (1, by pattern) and of
-    all other candidates (0, by whether they have a digit)."""
+def labelled_runs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Label, kind, first and end bytes of the values that patterns find (1, by
+    pattern) and of all other candidates (0, by whether they have a digit)."""
     spans = [
         (k, a + s, a + v, a + e)
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
@@ -216,33 +243,48 @@ def labelled_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[in
     groups += [(0, k, starts[mixed == k], ends[mixed == k]) for k in (0, 1)]
     for label, kind, first, last in groups:
         for k in range(0, len(first), SLICE_WINDOWS):
-            yield label, kind, windows(data, offsets, first[k : k + SLICE_WINDOWS], last[k : k + SLICE_WINDOWS])
+            yield label, kind, first[k : k + SLICE_WINDOWS], last[k : k + SLICE_WINDOWS]
+
+
+def keep_smallest(kept: dict[int, bytes], data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[int, bytes]:
+    """The windows of the ``SAMPLE_RUNS`` runs with the smallest hashes of their first windows, from ``kept`` and the new runs."""
+    hashes = window_hashes(windows(data, offsets, starts, np.minimum(ends, starts + VALUE)))
+    distinct = np.union1d(hashes, np.fromiter(kept, np.int64, len(kept)))[:SAMPLE_RUNS]
+    new = np.flatnonzero(hashes <= distinct[-1])
+    if not len(new):
+        return kept
+    begin, end, first = cut_runs(starts[new], ends[new], LEARN_WINDOWS)
+    seen = windows(data, offsets, begin, end)
+    for key, a, b in zip(hashes[new].tolist(), first, [*first[1:], len(seen)], strict=True):
+        made = seen[a:b].tobytes()
+        kept[key] = min(kept.get(key, made), made)
+    return {key: kept[key] for key in distinct.tolist()}
 
 
 def training_windows(docs: DataFrame, text_col: str) -> DataFrame:
-    """Labelled windows from all documents.
+    """Labelled runs from all documents, each with its windows end to end.
 
     Each task keeps only those of each label and kind that can be among the
-    ``SAMPLE_WINDOWS`` with the smallest hashes of all, so the result stays small.
+    ``SAMPLE_RUNS`` with the smallest hashes of all, so the result stays small.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        kept: dict[tuple[int, int], dict[int, bytes]] = {}
         for batch in batches:
             for _, data, offsets in text_chunks(batch, 0):
-                for label, kind, seen in labelled_windows(data, offsets):
-                    before = [kept[label, kind][0]] if (label, kind) in kept else []
-                    kept[label, kind] = smallest(np.concatenate([*before, seen]))
-        for (label, kind), (seen, hashes) in kept.items():
-            columns = [pa.array([x] * len(seen), pa.int32()) for x in (label, kind)]
-            columns += [pa.array(hashes), pa.array([x.tobytes() for x in seen], pa.binary())]
+                for label, kind, starts, ends in labelled_runs(data, offsets):
+                    kept[label, kind] = keep_smallest(kept.get((label, kind), {}), data, offsets, starts, ends)
+        for (label, kind), found in kept.items():
+            columns = [pa.array([x] * len(found), pa.int32()) for x in (label, kind)]
+            columns += [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["label", "kind", "hash", "seen"])
 
-    return docs.select(text_column(docs, text_col)).mapInArrow(run, "label int, kind int, hash long, seen binary")
+    found = docs.select(text_column(docs, text_col)).mapInArrow(run, "label int, kind int, hash long, seen binary")
+    return found.groupBy("label", "kind", "hash").agg(F.min("seen").alias("seen"))
 
 
 def draw_windows(found: DataFrame) -> list[Row]:
-    """The ``SAMPLE_WINDOWS`` rows of each label and kind with the smallest hashes.
+    """The ``SAMPLE_RUNS`` rows of each label and kind with the smallest hashes.
 
     Rows are first counted by the size of their hash, so that few more than these are fetched.
     """
@@ -253,20 +295,20 @@ def draw_windows(found: DataFrame) -> list[Row]:
         total = 0
         for *_, last, count in group:
             total += count
-            if total >= SAMPLE_WINDOWS:
+            if total >= SAMPLE_RUNS:
                 break
         wanted |= (F.col("label") == label) & (F.col("kind") == kind) & (size <= last)
     rows = sorted(found.where(wanted).collect())
-    return [row for _, group in groupby(rows, key=lambda row: row[:2]) for row in islice(group, SAMPLE_WINDOWS)]
+    return [row for _, group in groupby(rows, key=lambda row: row[:2]) for row in islice(group, SAMPLE_RUNS)]
 
 
 def train(docs: DataFrame, text_col: str = "text", recall: float = 0.98) -> CharNetwork | None:
-    """Learn from the patterns' findings in all documents, at most ``SAMPLE_WINDOWS`` per label and kind.
+    """Learn from the patterns' findings in all documents, at most ``SAMPLE_RUNS`` per label and kind.
 
     Each finding is shown twice, the second time without what stands before it.
     None, with a warning, if there are too few findings or counterexamples to learn from.
     """
-    found = materialize(training_windows(docs, text_col).dropDuplicates(["label", "kind", "hash"]))
+    found = materialize(training_windows(docs, text_col))
     labelled = {(bytes(row.seen), row.label) for row in draw_windows(found)}
     labelled |= {(bytes(BEFORE) + seen[BEFORE:], 1) for seen, label in labelled if label}
     rows = sorted(labelled, key=lambda row: (zlib.crc32(row[0]), row))
@@ -275,10 +317,10 @@ def train(docs: DataFrame, text_col: str = "text", recall: float = 0.98) -> Char
     if min((labels == 1).sum(), (labels == 0).sum()) < 10 or min((labels[held] == 1).sum(), (labels[~held] == 1).sum()) < 2:
         warnings.warn("too few secrets or ordinary words to learn from: only the fixed patterns are searched", stacklevel=2)
         return None
-    seen = np.frombuffer(b"".join(seen for seen, _ in rows), np.uint8).reshape(len(rows), -1)
+    runs = [np.frombuffer(seen, np.uint8).reshape(-1, BEFORE + VALUE + AFTER) for seen, _ in rows]
     network = CharNetwork.new()
-    network.fit(seen[~held], labels[~held])
-    network.calibrate(seen[held], labels[held], recall)
+    network.fit([runs[k] for k in np.flatnonzero(~held)], labels[~held])
+    network.calibrate([runs[k] for k in np.flatnonzero(held)], labels[held], recall)
     return network
 
 
