@@ -14,7 +14,7 @@ import warnings
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import cycle, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ LEAST = {"assign": 8, "access": 16, "hex": 32}
 CANDIDATE_BYTES = min(LEAST.values())
 BEFORE, VALUE, AFTER = 16, 40, 8  # bytes that the network sees
 SAMPLE_RUNS = 8_000  # of each label and kind
+OTHER_PLACES = 4  # that each secret is also shown in
+LEAST_VALUES = 5  # different ones of each label, to learn from
 LEARN_WINDOWS = 16  # learnt from one run at most, spread over it; all are judged in a scan
 SLICE_WINDOWS = 8_192  # made at once, which bounds the memory for very long texts
 
@@ -193,7 +195,7 @@ class CharNetwork:
 
     def calibrate(self, runs: list[np.ndarray], labels: np.ndarray, recall: float) -> None:
         """Fit slope and shift of the logits on held-out findings, then take the
-        highest threshold that still finds a share ``recall`` of them (0.5 at least)."""
+        highest threshold that still finds a share ``recall`` of them."""
         seen = self.strongest(runs)
         logits = self._logits(seen)
         for _ in range(300):
@@ -201,7 +203,7 @@ class CharNetwork:
             self.slope -= 0.05 * float((error * logits).mean())
             self.shift -= 0.05 * float(error.mean())
         found = np.sort(self.probability(seen[labels == 1]))
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+        self.threshold = float(found[int((1 - recall) * len(found))])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -302,22 +304,37 @@ def draw_windows(found: DataFrame) -> list[Row]:
     return [row for _, group in groupby(rows, key=lambda row: row[:2]) for row in islice(group, SAMPLE_RUNS)]
 
 
+def examples(found: list[tuple[int, bytes]]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Windows and label of each run, and the number of its value among those of the label.
+
+    Each secret is also shown behind what stands before some ordinary runs, so
+    that the network does not rely on a name.
+    """
+    value = lambda seen: seen[BEFORE : BEFORE + VALUE]
+    made = [(label, seen, value(seen)) for label, seen in sorted(set(found), key=lambda run: (zlib.crc32(run[1]), run))]
+    before = cycle([seen[:BEFORE] for label, seen, _ in made if not label])
+    secrets = [(seen, own) for label, seen, own in made if label]
+    made += [(1, lead + seen[BEFORE:], own) for seen, own in secrets for lead in islice(before, OTHER_PLACES)]
+    numbers: dict[tuple[int, bytes], int] = {}
+    for wanted in (0, 1):
+        distinct = {own for label, _, own in made if label == wanted}
+        numbers |= {(wanted, x): n for n, x in enumerate(sorted(distinct, key=lambda x: (zlib.crc32(x), x)))}
+    runs = [np.frombuffer(seen, np.uint8).reshape(-1, BEFORE + VALUE + AFTER) for _, seen, _ in made]
+    return runs, np.array([x[0] for x in made], np.int64), np.array([numbers[label, own] for label, _, own in made], np.int64)
+
+
 def train(docs: DataFrame, text_col: str = "text", recall: float = 0.98) -> CharNetwork | None:
     """Learn from the patterns' findings in all documents, at most ``SAMPLE_RUNS`` per label and kind.
 
-    Each finding is shown twice, the second time without what stands before it.
-    None, with a warning, if there are too few findings or counterexamples to learn from.
+    Every fourth value is held out, in all its places, to set the threshold.
+    None, with a warning, if there are too few secrets or ordinary runs to learn from.
     """
     found = materialize(training_windows(docs, text_col))
-    labelled = {(bytes(row.seen), row.label) for row in draw_windows(found)}
-    labelled |= {(bytes(BEFORE) + seen[BEFORE:], 1) for seen, label in labelled if label}
-    rows = sorted(labelled, key=lambda row: (zlib.crc32(row[0]), row))
-    labels = np.array([label for _, label in rows], np.int64)
-    held = np.arange(len(rows)) % 4 == 0
-    if min((labels == 1).sum(), (labels == 0).sum()) < 10 or min((labels[held] == 1).sum(), (labels[~held] == 1).sum()) < 2:
+    runs, labels, numbers = examples([(row.label, bytes(row.seen)) for row in draw_windows(found)])
+    if min(numbers[labels == k].max(initial=-1) for k in (0, 1)) < LEAST_VALUES - 1:
         warnings.warn("too few secrets or ordinary words to learn from: only the fixed patterns are searched", stacklevel=2)
         return None
-    runs = [np.frombuffer(seen, np.uint8).reshape(-1, BEFORE + VALUE + AFTER) for seen, _ in rows]
+    held = numbers % 4 == 0
     network = CharNetwork.new()
     network.fit([runs[k] for k in np.flatnonzero(~held)], labels[~held])
     network.calibrate([runs[k] for k in np.flatnonzero(held)], labels[held], recall)
