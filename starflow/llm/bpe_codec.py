@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starflow.llm.pretokens import NO_RANK, Vocabulary, cut, vocabulary_path
-from starflow.llm.text_arrays import _base_powers, _BYTE_VALUES, map_texts, mix, ragged, text_bytes
-from starflow.llm.token_counts import merge_all, new_symbols, spread
+from starflow.llm.text_arrays import _base_powers, _BYTE_VALUES, map_texts, mix, ragged, spread, text_bytes
+from starflow.llm.token_counts import merge_all, new_symbols
 
 REMEMBERED_TOKENS = 2_000_000  # tokens of pre-tokens met before; all are forgotten when there are more
 _FILTER_BITS = 22

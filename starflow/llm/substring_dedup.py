@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow.llm.batch_exchange import REQUEST, answer, answers_of, batch_words, deal_batches, requests, shortened
-from starflow.llm.text_arrays import WHITE_SPACE, WordRule, Words, covered, hash_words, ngram_hashes, text_chunks
+from starflow.llm.text_arrays import WHITE_SPACE, WordRule, Words, covered, hash_words, join_words, ngram_hashes, text_chunks
 
 REPEAT_WORDS = 13
 RULE = WordRule.between(WHITE_SPACE, lower=False)
@@ -104,31 +104,11 @@ def cut_repeats(table: pa.Table, answers: pa.Table, block: int, repeat: int, ran
     for batch in table.to_batches():
         for _, data, offsets in text_chunks(batch, "text"):
             part = hash_words(data, offsets, RULE)
-            kept += _joined(data, offsets, part, ~gone[start : start + len(part.hashes)])
+            kept += join_words(data, offsets, part, ~gone[start : start + len(part.hashes)], RULE)
             start += len(part.hashes)
     return pa.table([pa.array(ids, pa.int64()), pa.array(words.counts), pa.array(removed), pa.array(kept, pa.string())], names=OUTPUT.names)
 
 
-def _joined(data: np.ndarray, offsets: np.ndarray, words: Words, keep: np.ndarray) -> list[str]:
-    """The kept words of each text with one blank between them."""
-    steps = np.zeros(len(data) + 2, np.int8)
-    steps[words.starts[keep]] += 1
-    text_end = np.zeros(len(data) + 1, bool)
-    text_end[offsets] = True
-    # The byte behind a word stays too and becomes the blank, unless it is another text's.
-    steps[words.ends[keep] + ~text_end[words.ends[keep]]] -= 1
-    stay = np.cumsum(steps[: len(data)], dtype=np.int8) > 0
-    blanked = np.where(RULE.classes[data] == 0, np.uint8(0x20), data)
-    texts = []
-    last = np.zeros(len(offsets) - 1, np.int64)
-    has = np.flatnonzero(np.bincount(words.texts[keep], minlength=len(last)))
-    kept = np.flatnonzero(keep)
-    last[has] = words.ends[kept[np.searchsorted(words.texts[kept], has, side="right") - 1]]
-    for start, end in zip(offsets[:-1].tolist(), last.tolist(), strict=True):
-        texts.append(blanked[start:end][stay[start:end]].tobytes().decode() if end else "")
-    return texts
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repeat_words: int = REPEAT_WORDS) -> DataFrame:
     """Cut out every passage of ``repeat_words`` or more words that a document with a smaller id has too.
 

@@ -89,10 +89,10 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def ragged(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+def ragged(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """A list column whose rows take ``counts`` of ``values`` each."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 # ------------------------------------------------------------------ hashing
@@ -207,3 +207,29 @@ def covered(starts: np.ndarray, length: int | np.ndarray, size: int) -> np.ndarr
     np.add.at(steps, starts, 1)
     np.add.at(steps, starts + length, -1)
     return np.cumsum(steps[:size]) > 0
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at ``starts``, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def join_words(data: np.ndarray, offsets: np.ndarray, words: Words, keep: np.ndarray, rule: WordRule) -> list[str]:
+    """The kept words of each text with one blank between them."""
+    steps = np.zeros(len(data) + 2, np.int8)
+    steps[words.starts[keep]] += 1
+    text_end = np.zeros(len(data) + 1, bool)
+    text_end[offsets] = True
+    # The byte behind a word stays too and becomes the blank, unless it is another text's.
+    steps[words.ends[keep] + ~text_end[words.ends[keep]]] -= 1
+    stay = np.cumsum(steps[: len(data)], dtype=np.int8) > 0
+    blanked = np.where(rule.classes[data] == 0, np.uint8(0x20), data)
+    texts = []
+    last = np.zeros(len(offsets) - 1, np.int64)
+    has = np.flatnonzero(np.bincount(words.texts[keep], minlength=len(last)))
+    kept = np.flatnonzero(keep)
+    last[has] = words.ends[kept[np.searchsorted(words.texts[kept], has, side="right") - 1]]
+    for start, end in zip(offsets[:-1].tolist(), last.tolist(), strict=True):
+        texts.append(blanked[start:end][stay[start:end]].tobytes().decode() if end else "")
+    return texts

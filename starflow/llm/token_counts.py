@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow.llm.pretokens import NO_RANK, PreTokens, Vocabulary, cut, vocabulary_path
-from starflow.llm.text_arrays import map_texts
+from starflow.llm.text_arrays import map_texts, spread
 
 CONTEXT_TOKENS = 1024
 REMEMBERED = 400_000  # pre-tokens; all are forgotten when there are more
@@ -63,12 +63,6 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary)
     return symbols[order], np.bincount(owner, minlength=len(lengths))
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All places of the ranges that begin at ``starts``, one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 def new_symbols(data: np.ndarray, pieces: PreTokens, chosen: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the chosen pre-tokens as symbols, end to end, and their lengths."""
     starts, lengths = pieces.starts[chosen], (pieces.ends - pieces.starts)[chosen]
