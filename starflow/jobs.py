@@ -20,6 +20,7 @@ from starflow.plans import approx, extract, feed_quality, merge, quality, render
 from starflow.plans.load import LoadRules
 from starflow.plans.load_job import LoadOutcome, load_feed, load_staging
 from starflow.session import materialize, run_dir
+from starflow.sources.feed_csv import read_large_csv
 from starflow.sources.tables import FEED_SCHEMA, STAR_SCHEMAS, read_feed, read_star
 from starflow.sources.warehouse import Warehouse
 
@@ -189,6 +190,23 @@ def extract_feed(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
     return wh.table("staging").select(*extract.STAGING_COLUMNS)
 
 
+def extract_csv(warehouse: Warehouse, path: str) -> DataFrame:
+    """Extract one large CSV file, read by many tasks, as one batch into the staging table.
+
+    A single invalid value in a kept record rejects the whole file: its invalid
+    values go to the warehouse's quarantine, staging stays as it was and
+    ``ValueError`` is raised. Fields must hold no line breaks.
+    """
+    checked = materialize(extract.check_records(read_large_csv(warehouse.spark, path)))
+    invalid = checked.where(F.size("violations") > 0)
+    if not invalid.isEmpty():
+        quarantine = f"{warehouse.location}/_quarantine"
+        extract.checked_quarantine(invalid, invalid.select("feed_file").distinct()).write.mode("append").parquet(quarantine)
+        raise ValueError(f"{path} holds invalid values, listed in {quarantine}; staging is unchanged")
+    warehouse.replace_staging(checked.where("kept"))
+    return warehouse.table("staging").select(*extract.STAGING_COLUMNS)
+
+
 def not_null_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows each load target keeps and skips."""
     return extract.not_null_filter(extract.extract_feed(read_feed(spark, tables_dir)))
