@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions.text import id_key, text_key
-from starflow.plans import approx, extract, feed_quality, merge, quality, render, reports
+from starflow.plans import approx, extract, feed_quality, merge, passengers, quality, render, repair, reports, unloaded
 from starflow.plans.load import LoadRules
 from starflow.plans.load_job import LoadOutcome, load_feed, load_staging
 from starflow.session import materialize, run_dir
@@ -327,6 +327,23 @@ def flight_info_null_duplicates(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.flight_info_null_duplicates(read_star(spark, tables_dir).flight_info)
 
 
+def passenger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of each passenger's attributes, from the stored row and the whole feed."""
+    checked = materialize(extract.check_records(read_feed(spark, tables_dir)))
+    staged = extract.checked_staging(checked, extract.checked_bad_files(checked))
+    return passengers.passenger_history(staged, read_star(spark, tables_dir).passenger)
+
+
+def flight_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight's passengers in alphabetical order."""
+    return passengers.flight_manifest(read_star(spark, tables_dir))
+
+
+def unloaded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why records of the feed give no fact when it is loaded."""
+    return unloaded.unloaded_records(read_feed(spark, tables_dir), read_star(spark, tables_dir).passenger)
+
+
 def unused_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension rows no fact refers to."""
     return quality.unused_dimension_rows(read_star(spark, tables_dir))
@@ -396,6 +413,20 @@ def load_feed_airport_by_country(spark: SparkSession, tables_dir: str) -> DataFr
     return _load(spark, tables_dir, LoadRules(airport_by_country=True))[1].growth
 
 
+def repair_star(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Repair a warehouse's flights and facts; the facts that stay.
+
+    Facts move before the flights they leave go, so every fact has its flight
+    at any time. Removed facts and the reason go to the warehouse's quarantine first.
+    """
+    wh = warehouse or new_warehouse(spark, tables_dir)
+    repaired = repair.repair_star(wh.star())
+    repaired.removed.write.mode("append").parquet(f"{wh.location}/_removed_facts")
+    wh.replace_table("flight", repaired.flight)
+    wh.replace_table("flight_info", repaired.flight_info)
+    return wh.table("flight")
+
+
 def rebuild_star_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop and recreate the model, then load the whole feed from empty."""
     wh = new_warehouse(spark, tables_dir)

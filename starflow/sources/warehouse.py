@@ -10,6 +10,8 @@ kept beside the tables, so an interrupted run can be completed with those rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +106,29 @@ class Warehouse:
         schema = {**STAR_SCHEMAS, "staging": STAGING_SCHEMA, "load_log": LOAD_LOG_SCHEMA}[table]
         rows.select(*[rows[f.name].cast(f.dataType) for f in schema.fields]).write.insertInto(self.name(table))
 
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of a star table's rows.
+
+        They are written in full before anything changes. The earlier version
+        stays as ``<table>_before_<number>``, for its owner to drop. If a run stops
+        between the two renames, the next call for the table completes them.
+        """
+        self._finish_replacement(table)
+        made = f"{table}_made_{uuid.uuid4().hex[:12]}"
+        self._create(made, STAR_SCHEMAS[table])
+        rows.select(*[rows[f.name].cast(f.dataType) for f in STAR_SCHEMAS[table].fields]).write.insertInto(self.name(made))
+        self._rename(made, f"{table}_next")
+        self._finish_replacement(table)
+
+    def _finish_replacement(self, table: str) -> None:
+        if self.exists(f"{table}_next"):
+            if self.exists(table):
+                self._rename(table, f"{table}_before_{uuid.uuid4().hex[:12]}")
+            self._rename(f"{table}_next", table)
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(new_name)}")
+
     def replace_staging(self, rows: DataFrame) -> None:
         """Replace the staging table with ``rows``."""
         self._create("staging", STAGING_SCHEMA)
