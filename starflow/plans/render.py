@@ -16,22 +16,21 @@ from pyspark.sql import functions as F
 from starflow.plans import reports
 from starflow.sources.tables import Star
 
-# Report banner: its text, then a rule of 30 '=' characters.
-BANNER = "Resultados de Consultas"
+BANNER = "Flight report"
 BANNER_RULE = "=" * 30
 
-# Section titles of the ten reports, in report order.
+# Titles of the ten reports, in report order. The seventh is a fixed title that readers look for.
 SECTION_TITLES = (
-    "Conteo de Registros en Todas las Tablas",
-    "Porcentaje de Pasajeros por Género",
-    "Nacionalidades con Su Mes y Año de Mayor Fecha de Salida",
-    "Conteo de Vuelos por País",
-    "Top 5 Aeropuertos con Mayor Número de Pasajeros",
-    "Conteo de Vuelos por Estado de Vuelo",
+    "Rows per table",
+    "Passengers by gender, in percent",
+    "Flights per month by nationality",
+    "Flights by country of departure",
+    "Busiest airports of departure",
+    "Scheduled flights by status",
     "Top 5 de los Países Más Visitados",
-    "Top 5 de los Continentes Más Visitados",
-    "Top 5 de Edades Divididas por Género que Más Viajan",
-    "Conteo de Vuelos por Mes y Año",
+    "Busiest continents of departure",
+    "Most frequent travellers by gender and age",
+    "Flights by month of departure",
 )
 
 
