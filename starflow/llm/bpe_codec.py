@@ -4,7 +4,7 @@ For each distinct pre-token the longest token that fits is taken again and
 again from the left. Such a proposal is the exact encoding if every token
 encodes to itself and no merge could ever have joined two neighbours across
 their border. That is checked for all neighbouring pairs of a batch at once;
-only pre-tokens with a failing pair go through exact merging.
+only pre-tokens with a failing pair, and very long ones, go through exact merging.
 """
 
 from __future__ import annotations
@@ -17,11 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starflow.llm.pretokens import NO_RANK, Vocabulary, cut, vocabulary_path
-from starflow.llm.text_arrays import _base_powers, _BYTE_VALUES, map_texts, mix, ragged, spread, text_bytes
+from starflow.llm.text_arrays import CHUNK_BYTES, map_texts, mix, ragged, spread, text_bytes
 from starflow.llm.token_counts import merge_all, new_symbols
 
 REMEMBERED_TOKENS = 2_000_000  # tokens of pre-tokens met before; all are forgotten when there are more
 _FILTER_BITS = 22
+# In longer pre-tokens some pair all but surely fails, so they are merged exactly at once.
+LONG_BYTES = 200
+
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BASE = 0x5851F42D4C957F2F
+_powers: list[np.ndarray] = []
+
+
+def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse, modulo 2^64."""
+    if not _powers or len(_powers[0]) < n:
+        size = max(n, CHUNK_BYTES + 1)
+        _powers[:] = []
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            steps = np.full(size, base, np.uint64)
+            steps[0] = 1
+            _powers.append(np.cumprod(steps, dtype=np.uint64))
+    return _powers[0][:n], _powers[1][:n]
 
 
 class Codec:
@@ -50,7 +68,7 @@ class Codec:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}  # pre-token hash: its number
+        self.known: dict[bytes, int] = {}  # pre-token: its number
         self.encoded = np.zeros(0, np.int32)
         self.bounds = np.zeros(1, np.int64)
 
@@ -59,8 +77,8 @@ class Codec:
         powers, inverse = _base_powers(len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * powers, out=sums[1:])
-        at, open_ranges = starts.copy(), np.arange(len(starts))
-        tokens, ranges = [], []
+        at, open_ranges = starts.copy(), np.flatnonzero(starts < ends)
+        tokens, ranges = [np.zeros(0, np.int32)], [open_ranges[:0]]
         while len(open_ranges):
             here, room = at[open_ranges], (ends - at)[open_ranges]
             best, width = np.full(len(here), -1, np.int32), np.ones(len(here), np.int64)
@@ -112,8 +130,9 @@ class Codec:
 
     def encode_pieces(self, data: np.ndarray, pieces, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of the chosen pre-tokens end to end, and their numbers."""
-        tokens, owner = self.propose(data, pieces.starts[chosen], pieces.ends[chosen])
-        failing = np.zeros(len(chosen), bool)
+        starts, ends = pieces.starts[chosen], pieces.ends[chosen]
+        failing = ends - starts > LONG_BYTES
+        tokens, owner = self.propose(data, np.where(failing, ends, starts), ends)
         failing[owner[tokens < 0]] = True
         inner = np.flatnonzero((owner[1:] == owner[:-1]) & (tokens[1:] >= 0) & (tokens[:-1] >= 0))
         pairs, which = np.unique(tokens[inner].astype(np.int64) << 32 | tokens[inner + 1], return_inverse=True)
@@ -130,15 +149,15 @@ class Codec:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and their number per text."""
         pieces = cut(data, offsets, self.vocabulary)
-        hashes, first, which = np.unique(pieces.hashes, return_index=True, return_inverse=True)
+        distinct, first, which = pieces.distinct(data)
         if len(self.encoded) > REMEMBERED_TOKENS:
             self.forget()
-        numbers = np.array([self.known.get(h, -1) for h in hashes.tolist()], np.int64)
+        numbers = np.array([self.known.get(piece, -1) for piece in distinct], np.int64)
         new = np.flatnonzero((numbers < 0) & (pieces.special[first] < 0))
         if len(new):
             tokens, counts = self.encode_pieces(data, pieces, first[new])
             numbers[new] = len(self.bounds) - 1 + np.arange(len(new))
-            self.known.update(zip(hashes[new].tolist(), numbers[new].tolist(), strict=True))
+            self.known.update(zip([distinct[k] for k in new.tolist()], numbers[new].tolist(), strict=True))
             self.encoded = np.concatenate([self.encoded, tokens])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(counts)])
         number = numbers[which]

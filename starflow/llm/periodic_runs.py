@@ -18,21 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starflow.llm.text_arrays import WHITE_SPACE, WordRule, covered, hash_words, join_words, map_texts, ragged, spread
+from starflow.llm.text_arrays import WHITE_SPACE, WordRule, covered, distinct_ranges, hash_words, join_words, map_texts, ragged, spread
 
 LEAST_WORDS = 12
 RULE = WordRule.between(WHITE_SPACE, lower=False)
 
 
-def number_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A number per word, the same for equal words only."""
-    lengths = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[spread(starts, lengths)])]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-    return words.dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
 def basic_factors(words: np.ndarray) -> list[np.ndarray]:
     """For 1, 2, 4, 8 ... words from each place on: the number of that stretch, -1 if it occurs only there."""
     size, levels = len(words), []
@@ -132,7 +123,7 @@ def add_runs(docs: DataFrame, text_col: str = "text", least_words: int = LEAST_W
     def compute(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list[pa.Array]:
         words = hash_words(data, offsets, RULE)
         texts = words.texts
-        starts, lengths, periods = find_runs(number_words(data, words.starts, words.ends), texts, least_words)
+        starts, lengths, periods = find_runs(distinct_ranges(data, words.starts, words.ends)[1], texts, least_words)
         again = covered(starts + periods, lengths - periods, len(texts))
         fields = [starts - words.bounds[texts[starts]], lengths, periods]
         runs = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in fields], RUN.names)

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from tokenizers import Tokenizer
 
-from starflow.llm.text_arrays import _base_powers, _BYTE_VALUES, mix
+from starflow.llm.text_arrays import distinct_ranges
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = 1, 2, 3, 4, 255
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -116,15 +116,21 @@ def byte_letters() -> list[str]:
 
 @dataclass
 class PreTokens:
-    """Pre-tokens of some texts in reading order: hash, first and end byte, text
-    number. ``special`` is the id of a special string, -1 for ordinary ones."""
+    """Pre-tokens of some texts in reading order: first and end byte, text number.
+    ``special`` is the id of a special string, -1 for ordinary ones."""
 
-    hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     texts: np.ndarray
     special: np.ndarray
 
+    def distinct(self, data: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The different pre-tokens, the number of one of each, and which of them each pre-token is."""
+        found, which = distinct_ranges(data, self.starts, self.ends)
+        one = np.zeros(len(found), np.int64)
+        one[which] = np.arange(len(which))
+        return found.to_pylist(), one, which
+
 
 def cut(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> PreTokens:
     """Cut texts into pre-tokens, special strings standing for themselves."""
@@ -140,11 +146,7 @@ def cut(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> PreTok
             special[starts == start] = token
         starts, special = starts[~inside], special[~inside]
     ends = np.append(starts[1:], n)[: len(starts)]
-    powers, inverse = _base_powers(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return PreTokens(hashes, starts, ends, np.searchsorted(offsets, starts, side="right") - 1, special)
+    return PreTokens(starts, ends, np.searchsorted(offsets, starts, side="right") - 1, special)
 
 
 def _special_strings(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> list[tuple[int, int, int]]:

@@ -110,21 +110,25 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BASE = 0x5851F42D4C957F2F
 _NGRAM_FACTORS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
-_powers: list[np.ndarray] = []
+_PLACE_FACTORS = mix(np.arange(1, 4097, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2F))
 
 
-def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2^64."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        _powers[:] = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers.append(np.cumprod(steps, dtype=np.uint64))
-    return _powers[0][:n], _powers[1][:n]
+def hash_ranges(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A hash of the byte ``values`` between each two neighbouring ``edges``, which begin at 0 and cover all.
+
+    Each place in a range has a random factor of its own. (Powers of one base
+    would let long words of two letters collide, whatever the base.)
+    """
+    lengths = np.diff(edges)
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    longest = int(lengths.max())
+    factors = _PLACE_FACTORS
+    if longest > len(factors):
+        factors = mix(np.arange(1, longest + 1, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2F))
+    places = np.arange(len(values)) - np.repeat(edges[:-1], lengths)
+    return mix(np.add.reduceat(values * factors[places], edges[:-1]))
 
 
 @dataclass(frozen=True)
@@ -171,7 +175,7 @@ class Words:
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
-    """Find and hash all words with one running sum over the bytes."""
+    """Find and hash all words."""
     n = len(data)
     kinds = rule.classes[data]
     change = np.empty(n + 1, bool)
@@ -181,10 +185,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     edges = np.flatnonzero(change)
     inside = kinds[edges[:-1]] > 0 if n else np.zeros(0, bool)
     starts, ends = edges[:-1][inside], edges[1:][inside]
-    powers, inverse = _base_powers(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(rule.values[data] * powers, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = hash_ranges(rule.values[data], edges)[inside] if n else np.zeros(0, np.uint64)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
@@ -201,6 +202,15 @@ def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[first]), first
 
 
+def distinct_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The different byte strings from ``starts`` to ``ends``, and the number of each range's own."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[spread(starts, lengths)])]
+    found = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy().astype(np.int64)
+
+
 def covered(starts: np.ndarray, length: int | np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in a run that begins at ``starts`` and has ``length`` places."""
     steps = np.zeros(size + 1, np.int64)

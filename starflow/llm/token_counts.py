@@ -4,10 +4,14 @@ The distinct pre-tokens of a batch are held as one flat array of symbols. In
 each round every pre-token applies its own lowest-ranked merge, wherever that
 pair stands in it, and all of them do so at once. The symbols left when no
 merge applies are the tokens. Counts of pre-tokens met before are remembered.
+A very long pre-token needs as many rounds as it has different pairs, so each of
+its rounds only visits the places of the pair that is merged.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +23,53 @@ from starflow.llm.text_arrays import map_texts, spread
 
 CONTEXT_TOKENS = 1024
 REMEMBERED = 400_000  # pre-tokens; all are forgotten when there are more
+# Longer sequences are merged on their own, and not remembered.
+LONG_SYMBOLS = 1000
+
+
+def merge_long(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Tokens of one long sequence, in time that hardly grows faster than its length."""
+    size = len(symbols)
+    symbols, after, before = symbols.copy(), np.arange(1, size + 1), np.arange(-1, size - 1)
+    ranks = np.full(size, NO_RANK)
+    waiting: list[int] = []
+    places: dict[int, list[np.ndarray]] = {}  # where each waiting rank stood when its pair arose
+
+    def rank_pairs(at: np.ndarray) -> None:
+        ranks[at] = NO_RANK
+        at = at[after[at] < size]
+        ranks[at] = vocabulary.ranks(symbols[at], symbols[after[at]])
+        at = at[ranks[at] != NO_RANK]
+        at = at[np.argsort(ranks[at], kind="stable")]
+        for some in np.split(at, np.flatnonzero(np.diff(ranks[at])) + 1) if len(at) else []:
+            rank = int(ranks[some[0]])
+            if rank not in places:
+                heapq.heappush(waiting, rank)
+            places.setdefault(rank, []).append(some)
+
+    rank_pairs(np.arange(size))
+    while waiting:
+        rank = heapq.heappop(waiting)
+        at = np.unique(np.concatenate(places.pop(rank)))
+        at = at[ranks[at] == rank]
+        if not len(at):
+            continue
+        at = at[every_second(after[at[:-1]] == at[1:])]
+        gone = after[at]
+        symbols[at], symbols[gone], ranks[gone] = vocabulary.merged[rank], -1, NO_RANK
+        after[at] = after[gone]
+        inner = after[at] < size
+        before[after[at[inner]]] = at[inner]
+        left = before[at]
+        rank_pairs(np.union1d(at, left[left >= 0]))
+    return symbols[symbols >= 0]
+
+
+def every_second(joined: np.ndarray) -> np.ndarray:
+    """Of pairs in order, those that can merge: ``joined`` tells which overlap the one before, as in a row of equal symbols."""
+    count = np.arange(len(joined) + 1)
+    run_start = np.maximum.accumulate(np.where(np.concatenate([[False], joined]), 0, count))
+    return (count - run_start) % 2 == 0
 
 
 def merge_all(symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -26,6 +77,12 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary)
     counts = np.zeros(len(lengths), np.int64)
     done: list[tuple[np.ndarray, np.ndarray]] = []
     owner = np.repeat(np.arange(len(lengths)), lengths)
+    long = lengths > LONG_SYMBOLS
+    if long.any():
+        for number, end in zip(np.flatnonzero(long).tolist(), np.cumsum(lengths)[long].tolist(), strict=True):
+            tokens = merge_long(symbols[end - lengths[number] : end], vocabulary)
+            done.append((np.full(len(tokens), number), tokens))
+        symbols, owner = symbols[~long[owner]], owner[~long[owner]]
     ranks = np.full(len(symbols), NO_RANK)
     if len(symbols) > 1:
         ranks[:-1] = np.where(owner[1:] == owner[:-1], vocabulary.ranks(symbols[:-1], symbols[1:]), NO_RANK)
@@ -42,9 +99,7 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary)
                 break
         applies = ranks == np.repeat(lowest, sizes)
         at = np.flatnonzero(applies)
-        # In a row of equal symbols only every second pair can merge, from the left.
-        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+        at = at[every_second(np.diff(at) == 1)]
         symbols[at] = vocabulary.merged[ranks[at]]
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
@@ -74,19 +129,19 @@ class Counter:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         pieces = cut(data, offsets, self.vocabulary)
-        hashes, first, which = np.unique(pieces.hashes, return_index=True, return_inverse=True)
-        found = np.array([self.known.get(h, 0) for h in hashes.tolist()], np.int64)
+        distinct, first, which = pieces.distinct(data)
+        found = np.array([self.known.get(piece, 0) for piece in distinct], np.int64)
         found[pieces.special[first] >= 0] = 1
         new = np.flatnonzero(found == 0)
         if len(new):
             _, found[new] = merge_all(*new_symbols(data, pieces, first[new], self.vocabulary), self.vocabulary)
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            self.known.update(zip(hashes[new].tolist(), found[new].tolist(), strict=True))
+            self.known.update((distinct[k], n) for k, n in zip(new.tolist(), found[new].tolist(), strict=True) if len(distinct[k]) < LONG_SYMBOLS)
         return np.bincount(pieces.texts, found[which], len(offsets) - 1).astype(np.int64)
 
 

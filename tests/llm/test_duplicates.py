@@ -71,3 +71,14 @@ def test_one_document_of_each_group_stays(docs, no_docs, texts):
     assert {r.doc_id for r in kept.collect()} == expected
     assert kept.columns == docs.columns
     assert keep_one_of_each(no_docs).count() == 0
+
+
+def test_similar_looking_long_words_are_different(spark):
+    """Made-up words that hashes summed over powers of one number, modulo 2^64, cannot tell apart."""
+    order = [bin(k).count("1") % 2 for k in range(512)]
+    words = ["".join(letters[k] for k in order) for letters in ("ab", "ba")]
+    start = " ".join(f"w{k}" for k in range(12))
+    docs = spark.createDataFrame([(k, f"{start} {word}") for k, word in enumerate(words)], "doc_id long, text string")
+    assert [row.n_removed for row in remove_repeats(docs).collect()] == [0, 0]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_duplicates(docs).collect()} == {0: 0, 1: 1}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -47,3 +48,19 @@ def test_counts_of_odd_documents(docs, no_docs, texts, vocabulary):
             assert (rows[key].n_bytes, rows[key].n_tokens, rows[key].over_limit) == (len((text or "").encode()), tokens, tokens > 100)
     assert add_token_counts(no_docs, vocabulary).count() == 0
     assert tokens_by_source(docs, vocabulary, "score").first().docs == len(texts)
+
+
+def test_long_words_match_the_library(vocabulary):
+    """Made-up words without a blank, and two of equal letters in another order."""
+    draw = random.Random(4)
+    alphabet = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    order = [bin(k).count("1") % 2 for k in range(512)]
+    texts = ["".join(letters[k] for k in order) for letters in ("ab", "ba")]
+    texts += ["".join(draw.choices(letters, k=size)) for letters in ("ACGT", alphabet, "a") for size in (199, 201, 999, 1001, 300_000)]
+    data, offsets = text_bytes(pa.array(texts))
+    started = time.process_time()
+    ids, counts = Codec(vocabulary).encode(data, offsets)
+    assert time.process_time() - started < 60
+    expected = [x.ids for x in vocabulary.library.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert Counter(vocabulary).count(data, offsets).tolist() == [len(x) for x in expected]
