@@ -2,17 +2,19 @@
 
 Fixed patterns find the plain cases. Every other candidate, a run of eight or
 more letters, digits and signs that keys are made of, is judged with its
-surroundings by a small character convolutional network. The network learns from the patterns' own findings in
-all documents, so that it also knows such values where no telling name stands
-before them; its threshold is set on held-out findings.
+surroundings by a small character convolutional network. The network learns from
+the patterns' own findings in all documents and from made-up secrets of other
+forms, which are shown between what stands around ordinary words of the corpus.
+Its threshold is set on held-out examples.
 """
 
 from __future__ import annotations
 
+import random
 import re
-import warnings
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import cycle, groupby, islice
 
@@ -39,7 +41,10 @@ CANDIDATE_BYTES = min(LEAST.values())
 BEFORE, VALUE, AFTER = 16, 40, 8  # bytes that the network sees
 SAMPLE_RUNS = 8_000  # of each label and kind
 OTHER_PLACES = 4  # that each secret is also shown in
-LEAST_VALUES = 5  # different ones of each label, to learn from
+CAPITALS = 5  # one of so many ordinary runs is also shown in capitals
+MADE_UP = 600  # secrets of each form
+RECALL = 0.98  # share of held-out secrets to find at least
+FALSE_SHARE = 0.0005  # share of held-out ordinary runs that may be taken for secrets, to find more
 LEARN_WINDOWS = 16  # learnt from one run at most, spread over it; all are judged in a scan
 SLICE_WINDOWS = 8_192  # made at once, which bounds the memory for very long texts
 
@@ -193,17 +198,23 @@ class CharNetwork:
                     s += 0.01 * g * g
                     p -= rate * g / (np.sqrt(s) + 1e-6)
 
-    def calibrate(self, runs: list[np.ndarray], labels: np.ndarray, recall: float) -> None:
-        """Fit slope and shift of the logits on held-out findings, then take the
-        highest threshold that still finds a share ``recall`` of them."""
+    def calibrate(self, runs: list[np.ndarray], labels: np.ndarray, recall: float = RECALL, false_share: float = FALSE_SHARE) -> None:
+        """Fit slope and shift of the logits on held-out examples and set the threshold.
+
+        It is as low as it can be with at most ``false_share`` of the ordinary runs
+        above it, but never so high that less than ``recall`` of the secrets are found.
+        """
         seen = self.strongest(runs)
         logits = self._logits(seen)
         for _ in range(300):
             error = _sigmoid(self.slope * logits + self.shift) - labels
             self.slope -= 0.05 * float((error * logits).mean())
             self.shift -= 0.05 * float(error.mean())
-        found = np.sort(self.probability(seen[labels == 1]))
-        self.threshold = float(found[int((1 - recall) * len(found))])
+        secrets, ordinary = (np.sort(self.probability(seen[labels == label])) for label in (1, 0))
+        self.threshold = float(secrets[int((1 - recall) * len(secrets))])
+        if len(ordinary):
+            most = ordinary[len(ordinary) - 1 - int(false_share * len(ordinary))]
+            self.threshold = min(self.threshold, float(np.nextafter(most, 2)))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -304,6 +315,33 @@ def draw_windows(found: DataFrame) -> list[Row]:
     return [row for _, group in groupby(rows, key=lambda row: row[:2]) for row in islice(group, SAMPLE_RUNS)]
 
 
+# What may stand before a secret where the fixed patterns see nothing.
+LEADS = ("", "", "pwd: ", "pass=", "key = ", "login ", "auth: ", "bearer ", 'credentials": "')
+_LETTERS = string.ascii_letters
+FORMS: dict[str, Callable[[random.Random, str], str]] = {
+    "mixed": lambda draw, word: "".join(draw.choices(_LETTERS + string.digits, k=draw.randrange(16, 60))),
+    "base64": lambda draw, word: "".join(draw.choices(_LETTERS + string.digits + "+/", k=draw.randrange(22, 60))) + "=" * draw.randrange(3),
+    "hexadecimal": lambda draw, word: "".join(draw.choices("0123456789" + draw.choice(["abcdef", "ABCDEF"]), k=draw.randrange(20, 60))),
+    "password": lambda draw, word: word[: draw.randrange(3, 8)].rjust(3, "x")
+    + str(draw.randrange(1, 1000))
+    + "".join(draw.choices(_LETTERS + string.digits, k=draw.randrange(4, 8))),
+}
+
+
+def make_up_secrets(ordinary: list[bytes], each: int) -> dict[str, list[bytes]]:
+    """Windows with ``each`` made-up secrets of every form, in place of ordinary runs of the corpus."""
+    draw, made = random.Random(17), {}
+    for name, form in FORMS.items():
+        made[name] = []
+        for place in draw.choices(ordinary, k=each):
+            word = "".join(c for c in place[BEFORE : BEFORE + VALUE].decode("ascii", "ignore") if c.isalpha())
+            lead = (place[:BEFORE] + draw.choice(LEADS).encode())[-BEFORE:]
+            text = np.frombuffer(lead + form(draw, word).encode() + place[-AFTER:], np.uint8)
+            begin, end, _ = cut_runs(np.array([BEFORE]), np.array([len(text) - AFTER]))
+            made[name].append(windows(text, np.array([0, len(text)]), begin, end).tobytes())
+    return made
+
+
 def examples(found: list[tuple[int, bytes]]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Windows and label of each run, and the number of its value among those of the label.
 
@@ -312,9 +350,13 @@ def examples(found: list[tuple[int, bytes]]) -> tuple[list[np.ndarray], np.ndarr
     """
     value = lambda seen: seen[BEFORE : BEFORE + VALUE]
     made = [(label, seen, value(seen)) for label, seen in sorted(set(found), key=lambda run: (zlib.crc32(run[1]), run))]
-    before = cycle([seen[:BEFORE] for label, seen, _ in made if not label])
+    ordinary = [seen for label, seen, _ in made if not label]
+    # Headings are rare in a sample, but their words are no secrets.
+    made += [(0, seen.upper(), value(seen.upper())) for seen in ordinary[::CAPITALS]]
+    before = cycle([seen[:BEFORE] for seen in ordinary])
     secrets = [(seen, own) for label, seen, own in made if label]
     made += [(1, lead + seen[BEFORE:], own) for seen, own in secrets for lead in islice(before, OTHER_PLACES)]
+    made += [(1, seen, value(seen)) for form in make_up_secrets(ordinary, MADE_UP).values() for seen in form]
     numbers: dict[tuple[int, bytes], int] = {}
     for wanted in (0, 1):
         distinct = {own for label, _, own in made if label == wanted}
@@ -323,24 +365,28 @@ def examples(found: list[tuple[int, bytes]]) -> tuple[list[np.ndarray], np.ndarr
     return runs, np.array([x[0] for x in made], np.int64), np.array([numbers[label, own] for label, _, own in made], np.int64)
 
 
-def train(docs: DataFrame, text_col: str = "text", recall: float = 0.98) -> CharNetwork | None:
-    """Learn from the patterns' findings in all documents, at most ``SAMPLE_RUNS`` per label and kind.
-
-    Every fourth value is held out, in all its places, to set the threshold.
-    None, with a warning, if there are too few secrets or ordinary runs to learn from.
-    """
-    found = materialize(training_windows(docs, text_col))
-    runs, labels, numbers = examples([(row.label, bytes(row.seen)) for row in draw_windows(found)])
-    if min(numbers[labels == k].max(initial=-1) for k in (0, 1)) < LEAST_VALUES - 1:
-        warnings.warn("too few secrets or ordinary words to learn from: only the fixed patterns are searched", stacklevel=2)
+def learn(found: list[tuple[int, bytes]], recall: float = RECALL, false_share: float = FALSE_SHARE) -> CharNetwork | None:
+    """A network from labelled runs (see ``train``)."""
+    if all(label for label, _ in found):
         return None
+    runs, labels, numbers = examples(found)
     held = numbers % 4 == 0
     network = CharNetwork.new()
     network.fit([runs[k] for k in np.flatnonzero(~held)], labels[~held])
-    network.calibrate([runs[k] for k in np.flatnonzero(held)], labels[held], recall)
+    network.calibrate([runs[k] for k in np.flatnonzero(held)], labels[held], recall, false_share)
     return network
 
 
+def train(docs: DataFrame, text_col: str = "text", recall: float = RECALL, false_share: float = FALSE_SHARE) -> CharNetwork | None:
+    """Learn from the patterns' findings in all documents, at most ``SAMPLE_RUNS`` per label and kind, and made-up secrets.
+
+    Every fourth value is held out, in all its places, to set the threshold.
+    None if the documents hold no run that the patterns leave open: then there is nothing to judge.
+    """
+    found = materialize(training_windows(docs, text_col))
+    return learn([(row.label, bytes(row.seen)) for row in draw_windows(found)], recall, false_share)
+
+
 SPAN = T.StructType(
     [T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]
 )
