@@ -2,8 +2,9 @@
 
 The word windows of the benchmark are hashed into a set that is sent to every
 executor; the texts are scanned once against it, and each hash hit is verified
-word by word. Benchmarks larger than one block are scanned block by block, so
-what is sent at once stays bounded however large the benchmark is.
+word by word. Larger benchmarks are scanned block by block, and each scan is
+written out before the next block is made. So memory stays bounded, on the
+driver too, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from starflow.llm.text_arrays import (
     quoted,
     text_bytes,
 )
+from starflow.session import materialize
 
 WINDOW_WORDS = 13
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 # Letters, digits and every character outside ASCII form words.
 RULE = WordRule.between(bytes(b for b in range(128) if b not in ASCII_ALPHANUMERIC), lower=True)
@@ -122,17 +124,16 @@ def mark_contamination(
     Existing columns with these names are replaced.
     """
     columns = docs.columns if keep is None else keep
-    blocks = list(_sent(docs, benchmark_blocks(benchmark, item_col, item_text_col, block_bytes), window_words))
-    result = docs
-    for number, sent in enumerate(blocks or [docs.sparkSession.sparkContext.broadcast(WindowSet([], window_words))]):
-        last = number >= len(blocks) - 1
-        result = _scan(result, sent, text_col, columns if last else docs.columns, min_share, number > 0)
-    return result
-
-
-def _sent(docs: DataFrame, blocks, window_words: int):
-    for block in blocks:
-        yield docs.sparkSession.sparkContext.broadcast(WindowSet(block, window_words))
+    context, result, further = docs.sparkSession.sparkContext, docs, False
+    blocks = benchmark_blocks(benchmark, item_col, item_text_col, block_bytes)
+    block = next(blocks, [])
+    while (following := next(blocks, None)) is not None:
+        # Written out before the next block is made, so that only one is held at a time.
+        sent = context.broadcast(WindowSet(block, window_words))
+        result = materialize(_scan(result, sent, text_col, docs.columns, min_share, further))
+        sent.destroy()
+        block, further = following, True
+    return _scan(result, context.broadcast(WindowSet(block, window_words)), text_col, columns, min_share, further)
 
 
 def _scan(docs: DataFrame, sent, text_col: str, keep: list[str], min_share: float, further: bool) -> DataFrame:
