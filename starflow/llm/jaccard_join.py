@@ -24,6 +24,7 @@ from starflow.llm.text_arrays import WHITE_SPACE, WordRule, Words, ngram_hashes
 from starflow.session import materialize
 
 SHINGLE_WORDS = 3
+HEAD_ROUNDS = 6  # after which all pairs still open are compared; results do not depend on it
 SIMILARITY = (9, 10)  # common shingles over all shingles, as a fraction of whole numbers
 RULE = WordRule.between(WHITE_SPACE, lower=True)
 
@@ -124,18 +125,28 @@ def verify(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFra
     return pairs.join(first, "a").join(second, "b").where(_similar(common, F.col("a_size"), F.col("b_size"), share)).select("a", "b")
 
 
+def follow(to: DataFrame) -> DataFrame:
+    """``node`` and the ``component`` where a path of ``to`` ends. Each round doubles the steps taken at once."""
+    while True:
+        further = to.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        to = materialize(to.join(further, "component").select("node", F.col("next").alias("component"), (F.col("next") != F.col("component")).alias("moved")))
+        if to.where("moved").isEmpty():
+            return to.drop("moved")
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked with over any number of links.
 
     There must be a link at least.
 
-    In each round every node joins its smallest neighbour, and the links
-    between joined nodes go on to the next round, until none is left.
+    In each round every node joins its smallest neighbour, and that one's, to the
+    end. The links between joined nodes go on to the next round, until none is left.
     """
     edges, steps = materialize(links.select("a", "b").distinct()), []
     while not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         to = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+        to = follow(to)
         steps.append(to)
         ends = [to.select(F.col("node").alias(c), F.col("component").alias(f"{c}_to")) for c in "ab"]
         moved = edges.join(ends[0], "a").join(ends[1], "b").where("a_to <> b_to")
@@ -185,7 +196,7 @@ def link_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame | None:
     groups, links, tried = None, None, None
     lists = _open_lists(entries, groups)
     # Most sets are linked with the first set of a list and need no comparison with the others.
-    while True:
+    for _ in range(HEAD_ROUNDS):
         pairs = _heads(lists, share)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = materialize(verify(pairs, sets, share))

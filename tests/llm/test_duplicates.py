@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from starflow.llm import jaccard_join
 from starflow.llm.jaccard_join import keep_one_of_each, near_duplicates
 from starflow.llm.substring_dedup import remove_repeats
+from starflow.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -65,6 +67,15 @@ def test_chain_of_links_is_one_group(spark):
     assert components(rows, 3, (9, 10)) == {r.doc_id: (r.n_shingles, r.component_id) for r in found}
 
 
+def test_long_chains_need_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(jaccard_join, "materialize", lambda rows: written.append(1) or materialize(rows))
+    links = spark.range(1000).selectExpr("id a", "id + 1 b").unionAll(spark.range(2000, 2003).selectExpr("id a", "5000 b"))
+    groups = {row.node: row.component for row in jaccard_join.connect(links).collect()}
+    assert groups == {**dict.fromkeys(range(1001), 0), **dict.fromkeys((2000, 2001, 2002, 5000), 2000)}
+    assert len(written) <= 20
+
+
 def test_one_document_of_each_group_stays(docs, no_docs, texts):
     kept = keep_one_of_each(docs)
     expected = {k for k, (_, group) in components(texts, 3, (9, 10)).items() if group == k} | {None}
