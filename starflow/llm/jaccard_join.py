@@ -7,6 +7,10 @@ settled for two blocks at once, and blocks that cannot are skipped. Every set is
 first compared with the first one of a list. A set found similar to it takes
 over the answers worked out for it, its group of linked documents; only sets
 whose groups still differ are compared with each other.
+
+All links of a set lead to its own group, so they are counted there, again from
+answers worked out for another set: what two sets have in common follows from
+what each has in common with a third one and from where both differ from it.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from starflow.session import materialize
 SHINGLE_WORDS = 3
 HEAD_ROUNDS = 6  # after which all pairs still open are compared; results do not depend on it
 SIMILARITY = (9, 10)  # common shingles over all shingles, as a fraction of whole numbers
+# Sets, and shingles in them, that are compared at once when links are counted. Larger groups are shared among tasks.
+BLOCK_SETS, BLOCK_SHINGLES = 2000, 1 << 21
 RULE = WordRule.between(WHITE_SPACE, lower=True)
 
 SET_SCHEMA = T.StructType(
@@ -213,16 +219,105 @@ def link_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame | None:
     return groups
 
 
+def common_shingles(shingles: np.ndarray, sizes: np.ndarray, first: int) -> np.ndarray:
+    """How many shingles each of the ``first`` sets has in common with each other one, or, if these are all, with each of them.
+
+    ``shingles`` holds the sets end to end. Only shingles in which two sets
+    differ from the very first set are compared; the rest is known from it.
+    """
+    distinct, which = np.unique(shingles, return_inverse=True)
+    sets = np.repeat(np.arange(len(sizes)), sizes)
+    in_model = np.zeros(len(distinct), bool)
+    in_model[which[: sizes[0]]] = True
+    with_model = np.bincount(sets[in_model[which]], minlength=len(sizes))
+    holders = np.bincount(which, minlength=len(distinct))
+    column = np.full(len(distinct), -1)
+    differ = np.flatnonzero(np.where(in_model, len(sizes) - holders, holders) > 1)
+    column[differ] = np.arange(len(differ))
+    place = column[which]
+    order = np.argsort(place, kind="stable")
+    place, sets = place[order], sets[order]
+    others = slice(first if first < len(sizes) else 0, None)
+    common = (with_model[:first, None] + with_model[None, others] - sizes[0]).astype(np.float64)
+    for start in range(0, len(differ), 1024):
+        part = differ[start : start + 1024]
+        low, high = np.searchsorted(place, [start, start + len(part)])
+        differs = np.zeros((len(sizes), len(part)), np.float32)
+        differs[sets[low:high], place[low:high] - start] = 1
+        differs -= in_model[part]
+        common += differs[:first] @ differs[others].T
+    return common
+
+
+LINKS = "node long, n_links long"
+
+
+def links_in_blocks(table: pa.Table, share: tuple[int, int]) -> pa.Table:
+    """The links of each set within the pairs of blocks that ``table`` holds; a set counts once for each of its copies."""
+    table = table.sort_by([(c, "ascending") for c in ("component", "low", "high", "block")]).combine_chunks()
+    component, low, high, block, size, copies = (table.column(c).to_numpy() for c in ("component", "low", "high", "block", "size", "copies"))
+    shingles = table.column("shingles").combine_chunks().flatten().to_numpy()
+    ends = np.concatenate([[0], np.cumsum(size)])
+    new = (np.diff(component) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
+    edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(size)]
+    links = np.zeros(len(size), np.int64)
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        middle = start + int(np.searchsorted(block[start:end], low[start], side="right"))
+        within = low[start] == high[start]
+        if middle == start or (middle == end and not within):
+            continue  # one of the two blocks is empty
+        others = slice(start if within else middle, end)
+        common = common_shingles(shingles[ends[start] : ends[end]], size[start:end], middle - start)
+        linked = common * (share[0] + share[1]) >= (size[start:middle, None] + size[None, others]) * share[0]
+        if within:
+            np.fill_diagonal(linked, False)
+        links[start:middle] += linked @ copies[others]
+        if not within:
+            links[others] += copies[start:middle] @ linked
+    return pa.table({"node": table.column("node"), "n_links": pa.array(links)})
+
+
+def count_links(grouped: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """``node`` and ``n_links``, the documents with another, similar set.
+
+    ``grouped`` has ``node``, ``component``, ``size``, ``shingles`` and
+    ``copies``, the number of documents with that set. A large group is cut into
+    blocks, and each pair of blocks is a piece of work of its own; no pair of
+    sets becomes a row. The work for a group grows with the square of its
+    different sets, as the number of links may.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    groups = materialize(grouped.groupBy("component").agg(blocks.alias("blocks"), F.sum("size").alias("shingles")))
+    work = groups.agg(F.sum(F.col("shingles") * F.col("blocks"))).first()[0] or 0
+    tasks = 1 + int(work) // BLOCK_SHINGLES + int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (
+        grouped.join(groups.select("component", "blocks"), "component")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(tasks)))
+        .select("task", "component", "low", "high", "block", "node", "size", "copies", "shingles")
+    )
+    counted = dealt.groupBy("task").applyInArrow(lambda t: links_in_blocks(t, share), LINKS)
+    return counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, share: tuple[int, int] = SIMILARITY
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    share: tuple[int, int] = SIMILARITY,
+    with_links: bool = True,
 ) -> DataFrame:
-    """``id_col``, ``n_shingles`` and ``component_id`` of each document.
+    """``id_col``, ``n_shingles``, ``component_id`` and, ``with_links``, ``n_links`` of each document.
 
     Two documents are linked when their sets of lower-cased word shingles have
     a Jaccard similarity of at least ``share``; ``component_id`` is the smallest
-    id reachable over links. Documents without words have an empty set and are
+    id reachable over links, ``n_links`` the number of documents linked with
+    this one, copies included. Documents without words have an empty set and are
     linked with none. A row without id is linked with none and has a NULL
-    component; rows with one id count as one document each.
+    component; rows with one id count as one document each. Ids are whole numbers.
     """
     dealt, ranges = deal_batches(docs, id_col, text_col)
     groups = lambda rows: rows.groupBy("batch")
@@ -231,32 +326,40 @@ def near_duplicates(
     indexed = groups(dealt).cogroup(groups(counted)).applyInArrow(lambda t, a: index_batch(t, a, shingle_words, share, ranges), SET_SCHEMA)
     indexed = materialize(indexed)
 
-    # Equal sets are one node of the graph, named by the smallest id.
+    # Equal sets are one node of the graph. Its number is its own, as different sets may have one id.
     open_sets = indexed.where("id is not null and set_key is not null")
-    nodes = materialize(open_sets.groupBy("set_key").agg(F.min("id").alias("node")))
+    equal = open_sets.groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    nodes = materialize(equal.withColumn("node", F.monotonically_increasing_id()))
     sets = materialize(
-        open_sets.join(nodes.select("set_key", F.col("node").alias("id")), ["set_key", "id"])
-        .dropDuplicates(["set_key"])
-        .select(F.col("id").alias("node"), "size", "shingles", "rare")
+        open_sets.join(nodes, ["set_key", "id"]).dropDuplicates(["set_key"]).select("node", "copies", "size", "shingles", "rare")
     )
     linked = link_sets(sets, share)
-    known = nodes.withColumn("component", F.col("node")) if linked is None else nodes.join(linked, "node", "left")
-    component = materialize(known.select("set_key", F.coalesce("component", "node").alias("component_id")))
-    result = ["id", "size", "component_id"]
-    found = open_sets.select("id", "size", "set_key").join(component, "set_key").select(result)
-    alone = indexed.where("id is null or set_key is null").select("id", "size", F.col("id").alias("component_id"))
-    return found.unionAll(alone).toDF(id_col, "n_shingles", "component_id")
+    known = nodes.select("set_key", F.col("id").alias("component_id"), (F.col("copies") - 1).alias("n_links"))
+    if linked is not None:
+        members = materialize(nodes.join(linked, "node", "left"))
+        least = members.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
+        known = members.join(least, "component", "left")
+        links = F.col("copies") - 1
+        if with_links:
+            known = known.join(count_links(sets.join(linked, "node"), share), "node", "left")
+            links += F.coalesce("n_links", F.lit(0))
+        known = known.select("set_key", F.coalesce("least", "id").alias("component_id"), links.alias("n_links"))
+    result = ["id", "size", "component_id", "n_links"]
+    found = open_sets.select("id", "size", "set_key").join(materialize(known), "set_key").select(result)
+    alone = indexed.where("id is null or set_key is null").select("id", "size", F.col("id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    found = found.unionAll(alone).toDF(id_col, "n_shingles", "component_id", "n_links")
+    return found if with_links else found.drop("n_links")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without near-duplicates of a document with a smaller id.
 
-    Rows without id stay.
+    Rows without id stay. Rows with one id stay or go together, so ids should be unique.
     """
-    copies = near_duplicates(docs, id_col, text_col, **options).where(F.col("component_id") != F.col(id_col)).select(id_col)
+    copies = near_duplicates(docs, id_col, text_col, with_links=False, **options).where(F.col("component_id") != F.col(id_col)).select(id_col)
     return docs.join(copies, id_col, "left_anti").select(docs.columns)
 
 
 def document_components(spark, tables_dir: str) -> DataFrame:
-    """Groups of near-duplicate texts in ``documents``."""
+    """Groups of near-duplicate texts in ``documents``, and each text's number of links."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

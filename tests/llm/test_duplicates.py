@@ -41,19 +41,21 @@ def components(texts, length, share):
             words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
             length_here = min(length, len(words))
             sets[key] = {tuple(words[k : k + length_here]) for k in range(len(words) - length_here + 1)} if words else set()
-    group = {key: key for key in sets}
+    group, links = {key: key for key in sets}, dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             common = len(sets[a] & sets[b])
-            if a < b and common and common * share[1] >= share[0] * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and common and common * share[1] >= share[0] * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    return {key: (len(sets[key]), group[key]) for key in sets}
+    return {key: (len(sets[key]), group[key], links[key]) for key in sets}
 
 
 @pytest.mark.parametrize(("length", "share"), [(3, (9, 10)), (5, (4, 5))])
 def test_near_duplicates_match_brute_force(docs, texts, length, share):
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, shingle_words=length, share=share).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates(docs, shingle_words=length, share=share).collect()}
     found.pop(None)
     assert found == components(texts, length, share)
 
@@ -64,7 +66,26 @@ def test_chain_of_links_is_one_group(spark):
     rows = [(k, " ".join(f"new{j}" if j < 6 * k else w for j, w in enumerate(words))) for k in range(12)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.component_id for r in found} == {0}
-    assert components(rows, 3, (9, 10)) == {r.doc_id: (r.n_shingles, r.component_id) for r in found}
+    assert components(rows, 3, (9, 10)) == {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found}
+
+
+def test_links_of_a_large_group_are_counted_in_blocks(spark, monkeypatch):
+    """Made-up near copies: each has a few words of its own, some are equal, and not all are linked with each other."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 7)
+    words = [f"w{k}" for k in range(150)]
+    rows = [(k, " ".join(f"x{k % 50}" if j in (k % 50, 3 * (k % 5)) else w for j, w in enumerate(words))) for k in range(60)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), share=(93, 100)).collect()
+    expected = components(rows, 3, (93, 100))
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == expected
+    assert len({links for _, _, links in expected.values()}) > 2
+
+
+def test_different_texts_with_one_id_are_apart(spark):
+    """Made-up rows: the first two share an id, each has a copy under another one."""
+    texts = [" ".join(f"{letter}{k}" for k in range(20)) for letter in "ab"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[0]), (3, texts[1]), (None, texts[0])]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.n_links) for r in found) == [(0, None, 0), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)]
 
 
 def test_long_chains_need_few_rounds(spark, monkeypatch):
@@ -78,7 +99,7 @@ def test_long_chains_need_few_rounds(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(docs, no_docs, texts):
     kept = keep_one_of_each(docs)
-    expected = {k for k, (_, group) in components(texts, 3, (9, 10)).items() if group == k} | {None}
+    expected = {k for k, (_, group, _) in components(texts, 3, (9, 10)).items() if group == k} | {None}
     assert {r.doc_id for r in kept.collect()} == expected
     assert kept.columns == docs.columns
     assert keep_one_of_each(no_docs).count() == 0
