@@ -326,19 +326,20 @@ def near_duplicates(
     indexed = groups(dealt).cogroup(groups(counted)).applyInArrow(lambda t, a: index_batch(t, a, shingle_words, share, ranges), SET_SCHEMA)
     indexed = materialize(indexed)
 
-    # Equal sets are one node of the graph. Its number is its own, as different sets may have one id.
+    # Equal sets are one node of the graph. Different sets may have one id, so nodes get numbers, in the order of ids:
+    # a list's first set is then the earliest document's, which later ones were often copied from.
     open_sets = indexed.where("id is not null and set_key is not null")
     equal = open_sets.groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    nodes = materialize(equal.withColumn("node", F.monotonically_increasing_id()))
+    ordered = equal.repartitionByRange("id", "set_key").sortWithinPartitions("id", "set_key")
+    nodes = materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
     sets = materialize(
         open_sets.join(nodes, ["set_key", "id"]).dropDuplicates(["set_key"]).select("node", "copies", "size", "shingles", "rare")
     )
     linked = link_sets(sets, share)
     known = nodes.select("set_key", F.col("id").alias("component_id"), (F.col("copies") - 1).alias("n_links"))
     if linked is not None:
-        members = materialize(nodes.join(linked, "node", "left"))
-        least = members.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
-        known = members.join(least, "component", "left")
+        first = nodes.select(F.col("node").alias("component"), F.col("id").alias("least"))
+        known = nodes.join(linked.join(first, "component"), "node", "left")
         links = F.col("copies") - 1
         if with_links:
             known = known.join(count_links(sets.join(linked, "node"), share), "node", "left")
