@@ -127,8 +127,11 @@ def hash_ranges(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     factors = _PLACE_FACTORS
     if longest > len(factors):
         factors = mix(np.arange(1, longest + 1, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2F))
-    places = np.arange(len(values)) - np.repeat(edges[:-1], lengths)
-    return mix(np.add.reduceat(values * factors[places], edges[:-1]))
+    places = np.arange(len(values), dtype=np.int32)
+    places -= np.repeat(edges[:-1].astype(np.int32), lengths)
+    terms = factors.take(places)
+    terms *= values
+    return mix(np.add.reduceat(terms, edges[:-1]))
 
 
 @dataclass(frozen=True)
@@ -177,7 +180,7 @@ class Words:
 def hash_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     """Find and hash all words."""
     n = len(data)
-    kinds = rule.classes[data]
+    kinds = np.frombuffer(data.tobytes().translate(rule.classes.tobytes()), np.uint8)
     change = np.empty(n + 1, bool)
     change[0] = change[n] = True
     np.not_equal(kinds[1:], kinds[:-1], out=change[1:n])
