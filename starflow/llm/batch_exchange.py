@@ -32,17 +32,16 @@ ANSWER = "batch int, range int, step int, answers binary"
 def deal_batches(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """The documents dealt into batches (``batch``, ``id``, ``text``), and the number of hash ranges.
 
-    Id and text together choose the batch, so that rows without id, or with one
-    repeated id, spread out. Both numbers follow ``spark.sql.shuffle.partitions``; there is one request
-    for each batch and range, as there is one block in a shuffle. Later steps group by
-    ``batch`` again and reuse this one shuffle of the texts.
+    Id and text length choose the batch, or the whole text where there is no id,
+    so that rows without id, or with one repeated id, spread out. Both numbers
+    follow ``spark.sql.shuffle.partitions``; there is one request for each batch
+    and range, as there is one block in a shuffle. Later steps group by ``batch``
+    again and reuse this one shuffle of the texts.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(
-        F.pmod(F.xxhash64(docs[quoted(id_col)], docs[quoted(text_col)]), F.lit(2 * parts)).cast("int").alias("batch"),
-        docs[quoted(id_col)].alias("id"),
-        docs[quoted(text_col)].alias("text"),
-    )
+    key, text = docs[quoted(id_col)], docs[quoted(text_col)]
+    spread = F.when(key.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key, F.octet_length(text)))
+    rows = docs.select(F.pmod(spread, F.lit(2 * parts)).cast("int").alias("batch"), key.alias("id"), text.alias("text"))
     return rows.repartition(parts, "batch"), max(1, parts // 2)
 
 
