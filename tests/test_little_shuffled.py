@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starflow import jobs
 from starflow.functions.values import FEED_WIDTHS
+from starflow.plans.extract import duplicate_records
 from starflow.session import run_dir
 from starflow.sources.tables import FEED_FIELDS, FEED_SCHEMA
 
@@ -46,3 +47,19 @@ def test_rejected_files_are_sent_to_the_records(spark, wide_feed, low_threshold,
     monkeypatch.setattr(jobs, "materialize", lambda rows: written.append(plan_of(rows, capsys)) or materialize(rows))
     assert jobs._staging(spark, wide_feed).count() == 18000
     assert "BroadcastHashJoin" in written[-1] and "hashpartitioning" not in written[-1]
+
+
+def test_repeated_records_are_found_without_shuffling_their_text(spark, capsys):
+    blank = dict.fromkeys(FEED_FIELDS, "x")
+    records = [
+        blank, blank,
+        {**blank, "first_name": None}, {**blank, "first_name": ""}, {**blank, "first_name": "-"},
+        {**blank, "first_name": "ab", "last_name": "c"}, {**blank, "first_name": "a", "last_name": "bc"},
+        {**blank, "first_name": None},
+    ]
+    values = [{"feed_file": "f", "record_no": n, "received_at": None, **r} for n, r in enumerate(records, 1)]
+    feed = spark.createDataFrame([tuple(v[name] for name in FEED_SCHEMA.names) for v in values], FEED_SCHEMA)
+    found = duplicate_records(feed)
+    assert sorted(map(tuple, found.collect())) == [("f", 1, 2), ("f", 3, 2)]
+    exchanges = [line for line in plan_of(found, capsys).splitlines() if "Exchange" in line]
+    assert exchanges and not any("pilot_name" in line for line in exchanges)
