@@ -16,6 +16,7 @@ from starflow.functions.text import id_key, text_key
 from starflow.operators.grouping import text_groups
 from starflow.operators.keys import max_key, number_rows
 from starflow.plans.extract import STAGING_SQL
+from starflow.session import materialize
 from starflow.sources.tables import Star
 
 FLIGHT_KEYS = ("k_pilot_name", "departure_date", "k_arrival_airport", "k_status")
@@ -158,10 +159,12 @@ def merge_flight_fact(staging: DataFrame, star: Star) -> DataFrame:
         staging.where(F.col("passenger_id").isNotNull())
         .select(id_key("passenger_id").alias("pid"), text_key("name").alias("k_name"), *_flight_keys())
         .dropna()
+        .repartition(*FLIGHT_KEYS)  # equal trips meet here too, and then their flights
         .distinct()
     )
-    new_airports = merge_airport(staging, star.airport).select(
-        F.lit(None).cast("bigint").alias("airport_id"), "name", "country_name"
+    # Written first, so that Spark knows how few they are and need not shuffle the trips by airport.
+    new_airports = materialize(
+        merge_airport(staging, star.airport).select(F.lit(None).cast("bigint").alias("airport_id"), "name", "country_name")
     )
     airports = (
         star.airport.select("airport_id", "name", "country_name")

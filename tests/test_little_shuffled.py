@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starflow import jobs
 from starflow.functions.values import FEED_WIDTHS
 from starflow.plans.extract import duplicate_records
-from starflow.session import run_dir
-from starflow.sources.tables import FEED_FIELDS, FEED_SCHEMA
+from starflow.plans.merge import merge_flight_fact
+from starflow.session import materialize, run_dir
+from starflow.sources.tables import FEED_FIELDS, FEED_SCHEMA, STAR_SCHEMAS, Star
 
 
 def plan_of(rows, capsys) -> str:
@@ -49,6 +50,12 @@ def test_rejected_files_are_sent_to_the_records(spark, wide_feed, low_threshold,
     assert "BroadcastHashJoin" in written[-1] and "hashpartitioning" not in written[-1]
 
 
+def test_trips_are_not_shuffled_by_airport(spark, wide_feed, low_threshold, capsys):
+    star = Star(**{name: materialize(spark.createDataFrame([], schema)) for name, schema in STAR_SCHEMAS.items()})
+    plan = plan_of(merge_flight_fact(jobs._staging(spark, wide_feed), star), capsys)
+    assert "hashpartitioning(k_pilot_name" in plan and "hashpartitioning(k_name" not in plan
+
+
 def test_repeated_records_are_found_without_shuffling_their_text(spark, capsys):
     blank = dict.fromkeys(FEED_FIELDS, "x")
     records = [
