@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starflow import jobs
 from starflow.functions.values import FEED_WIDTHS
+from starflow.plans import load, load_job
 from starflow.plans.extract import duplicate_records
 from starflow.plans.merge import merge_flight_fact
 from starflow.session import materialize, run_dir
-from starflow.sources.tables import FEED_FIELDS, FEED_SCHEMA, STAR_SCHEMAS, Star
+from starflow.sources.tables import FEED_FIELDS, FEED_SCHEMA, STAR_SCHEMAS, Star, read_feed
 
 
 def plan_of(rows, capsys) -> str:
@@ -70,3 +71,14 @@ def test_repeated_records_are_found_without_shuffling_their_text(spark, capsys):
     assert sorted(map(tuple, found.collect())) == [("f", 1, 2), ("f", 3, 2)]
     exchanges = [line for line in plan_of(found, capsys).splitlines() if "Exchange" in line]
     assert exchanges and not any("pilot_name" in line for line in exchanges)
+
+
+def test_load_writes_the_records_to_staging_only(spark, wide_feed, monkeypatch):
+    written = []
+    for module in (load, load_job):
+        monkeypatch.setattr(module, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    outcome = load_job.load_feed(jobs.new_warehouse(spark), read_feed(spark, wide_feed))
+    assert outcome.plan.passenger.count() == 18000
+    assert not [rows for rows in written if "violations" in rows.columns]
+    # One airport that all nine accepted files hold is written once, not once per file.
+    assert [rows.count() for rows in written if "k_continents" in rows.columns] == [1]
