@@ -82,3 +82,17 @@ def test_load_writes_the_records_to_staging_only(spark, wide_feed, monkeypatch):
     assert not [rows for rows in written if "violations" in rows.columns]
     # One airport that all nine accepted files hold is written once, not once per file.
     assert [rows.count() for rows in written if "k_continents" in rows.columns] == [1]
+
+
+def test_added_facts_are_found_without_a_join(spark, wide_feed, capsys):
+    folder = run_dir(spark, "tables")
+    dated = read_feed(spark, wide_feed).withColumn("departure_date", F.lit("2022-01-02"))
+    dated.write.parquet(f"{folder}/flight_feed.parquet")
+    for name, schema in STAR_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    added = jobs.load_from_staging(spark, folder)
+    assert added.count() == 18000
+    plan = plan_of(added, capsys)
+    assert "LeftSemi" not in plan
+    # The outermost join is the one with airports.
+    assert "airport_id" in next(line for line in plan.splitlines() if "Join" in line)
