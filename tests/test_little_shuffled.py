@@ -96,3 +96,12 @@ def test_added_facts_are_found_without_a_join(spark, wide_feed, capsys):
     assert "LeftSemi" not in plan
     # The outermost join is the one with airports.
     assert "airport_id" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_new_passengers_are_found_with_one_shuffle_of_the_records(spark, wide_feed, monkeypatch, capsys):
+    staged = jobs._staging(spark, wide_feed).withColumn("file_rank", F.substring("feed_file", 2, 1).cast("int")).withColumn("pid", F.col("passenger_id"))
+    stored = materialize(spark.createDataFrame([], STAR_SCHEMAS["passenger"]))
+    plans = []
+    monkeypatch.setattr(load, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or materialize(rows))
+    assert load.new_passenger_versions(staged, stored).count() == 18000
+    assert "hashpartitioning(pid" in plans[0] and "hashpartitioning(file_rank" not in plans[0]
