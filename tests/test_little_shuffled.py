@@ -105,3 +105,11 @@ def test_new_passengers_are_found_with_one_shuffle_of_the_records(spark, wide_fe
     monkeypatch.setattr(load, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or materialize(rows))
     assert load.new_passenger_versions(staged, stored).count() == 18000
     assert "hashpartitioning(pid" in plans[0] and "hashpartitioning(file_rank" not in plans[0]
+
+
+def test_added_rows_are_known_without_counting_tables(spark, wide_feed, capsys):
+    outcome = load_job.load_feed(jobs.new_warehouse(spark), read_feed(spark, wide_feed))
+    counts = {r.table_name: (r.rows_added, r.rows_after) for r in outcome.growth.collect()}
+    assert counts == {"PASSENGER": (18000, 18000), "AIRPORT": (1, 1), "FLIGHT_INFO": (18000, 18000), "FLIGHT": (0, 0)}
+    assert "spark_catalog" in plan_of(outcome.growth, capsys)
+    assert "spark_catalog" not in plan_of(outcome.growth.select("table_name", "rows_added"), capsys)
