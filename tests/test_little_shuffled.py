@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,9 +109,23 @@ def test_new_passengers_are_found_with_one_shuffle_of_the_records(spark, wide_fe
     assert "hashpartitioning(pid" in plans[0] and "hashpartitioning(file_rank" not in plans[0]
 
 
+def reads_feed(rows) -> bool:
+    return any("flight_feed" in file for file in rows.inputFiles())
+
+
 def test_added_rows_are_known_without_counting_tables(spark, wide_feed, capsys):
     outcome = load_job.load_feed(jobs.new_warehouse(spark), read_feed(spark, wide_feed))
     counts = {r.table_name: (r.rows_added, r.rows_after) for r in outcome.growth.collect()}
     assert counts == {"PASSENGER": (18000, 18000), "AIRPORT": (1, 1), "FLIGHT_INFO": (18000, 18000), "FLIGHT": (0, 0)}
     assert "spark_catalog" in plan_of(outcome.growth, capsys)
     assert "spark_catalog" not in plan_of(outcome.growth.select("table_name", "rows_added"), capsys)
+
+
+def test_replayed_file_is_picked_from_the_feed_once(spark, wide_feed, monkeypatch):
+    files = read_feed(spark, wide_feed).select("feed_file", "received_at", F.lit("loaded").alias("outcome")).distinct()
+    growth = spark.createDataFrame([("FLIGHT", 0)], "table_name string, rows_added bigint")
+    given = []
+    monkeypatch.setattr(jobs, "_load", lambda *args: (None, SimpleNamespace(files=files)))
+    monkeypatch.setattr(jobs, "load_feed", lambda wh, feed, replay: given.append(feed) or SimpleNamespace(growth=growth))
+    jobs.replay_file(spark, wide_feed)
+    assert {r.feed_file for r in given[0].collect()} == {"f9"} and not reads_feed(given[0])
