@@ -200,18 +200,37 @@ def typed_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def judge_records(checked: DataFrame) -> DataFrame:
+    """One row per file that counts its valid records, and one per invalid record with its violations.
+
+    This is all that a load must know of its records before it stages them, from
+    one pass over ``check_records`` output. Copies of an invalid record share a
+    row; ``records`` counts them.
+    """
+    number = F.when(F.size("violations") > 0, F.col("record_no")).alias("record_no")
+    return checked.groupBy("feed_file", number, F.col("violations").alias("faults")).agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("records"), F.count_if("kept").alias("kept")
+    )
+
+
+def invalid_records(judged: DataFrame) -> DataFrame:
+    """Each invalid record of ``judge_records`` output, copies included, for ``checked_quarantine``."""
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("records")))
+    return judged.where(F.size("faults") > 0).select("feed_file", "record_no", F.col("faults").alias("violations"), copies)
+
+
 def checked_bad_files(checked: DataFrame) -> DataFrame:
     """Files with a violation, from ``check_records`` output."""
     return checked.where(F.size("violations") > 0).select("feed_file").distinct()
 
 
-def checked_files(checked: DataFrame) -> DataFrame:
-    """Per file from ``check_records`` output: received_at, records, staged (0 if rejected) and extract_ok."""
-    ok = F.max(F.size("violations")) == 0
-    return checked.groupBy("feed_file").agg(
+def checked_files(judged: DataFrame) -> DataFrame:
+    """Per file from ``judge_records`` output: received_at, records, staged (0 if rejected) and extract_ok."""
+    ok = F.max(F.size("faults")) == 0
+    return judged.groupBy("feed_file").agg(
         F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("records"),
-        F.when(ok, F.count_if("kept")).otherwise(0).alias("staged"),
+        F.sum("records").alias("records"),
+        F.when(ok, F.sum("kept")).otherwise(0).alias("staged"),
         ok.alias("extract_ok"),
     )
 
