@@ -153,3 +153,15 @@ def test_judged_records_keep_repeated_and_unnumbered_ones(spark):
     bad = checked.select("feed_file").distinct()
     found = [sorted(map(tuple, checked_quarantine(rows, bad).collect()), key=str) for rows in (checked, invalid_records(judged))]
     assert len(found[0]) == 6 and found[0] == found[1]
+
+
+def test_new_facts_are_read_as_one_table(spark, wide_feed, monkeypatch, capsys):
+    plans, number_rows = {}, load.number_rows
+
+    def number(rows, order, id_col, *args, **options):
+        plans[id_col] = plan_of(rows, capsys)
+        return number_rows(rows, order, id_col, *args, **options)
+
+    monkeypatch.setattr(load, "number_rows", number)
+    load_job.load_feed(jobs.new_warehouse(spark), read_feed(spark, wide_feed))
+    assert "Union" not in plans["id"]
