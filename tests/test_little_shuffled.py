@@ -165,3 +165,8 @@ def test_new_facts_are_read_as_one_table(spark, wide_feed, monkeypatch, capsys):
     monkeypatch.setattr(load, "number_rows", number)
     load_job.load_feed(jobs.new_warehouse(spark), read_feed(spark, wide_feed))
     assert "Union" not in plans["id"]
+
+
+def test_feed_is_not_searched_for_unfinished_files_without_any(spark, wide_feed):
+    pending, unfinished = load_job.pending_files(jobs.new_warehouse(spark), read_feed(spark, wide_feed))
+    assert pending.count() == 20000 and unfinished.isEmpty() and not reads_feed(unfinished)
