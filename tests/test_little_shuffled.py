@@ -170,3 +170,13 @@ def test_new_facts_are_read_as_one_table(spark, wide_feed, monkeypatch, capsys):
 def test_feed_is_not_searched_for_unfinished_files_without_any(spark, wide_feed):
     pending, unfinished = load_job.pending_files(jobs.new_warehouse(spark), read_feed(spark, wide_feed))
     assert pending.count() == 20000 and unfinished.isEmpty() and not reads_feed(unfinished)
+
+
+def test_interrupted_file_is_picked_from_the_feed_once(spark, wide_feed, monkeypatch):
+    given = []
+    monkeypatch.setattr(jobs, "new_warehouse", lambda *args: None)
+    monkeypatch.setattr(jobs, "star_row_counts", lambda wh: None)
+    monkeypatch.setattr(jobs, "load_feed", lambda wh, feed, *rules: given.append(feed))
+    jobs.resume_interrupted_load(spark, wide_feed)
+    assert [rows.count() for rows in given] == [18000, 2000, 20000]
+    assert [reads_feed(rows) for rows in given] == [True, False, True]
